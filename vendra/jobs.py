@@ -25,10 +25,12 @@ from vendra.operators import payments as PAY
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
+from vendra.plans import backfill, publish, run
 from vendra.plans.periods import Period
 from vendra.plans.pipeline import CommissionPlan
 from vendra.sources import manifest as MF
 from vendra.sources import sheets as S
+from vendra.streaming import ledger_stream
 
 REPORT_PERIOD = Period(date(2025, 1, 1), date(2025, 3, 31))
 HISTORY_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
@@ -40,11 +42,6 @@ def _plan(spark: SparkSession, root: str) -> CommissionPlan:
     return CommissionPlan(spark, root)
 
 
-def _single(df: DataFrame, *cols: str) -> DataFrame:
-    """Drop the period keys of a one-period result."""
-    return df.select(*cols)
-
-
 # ── catalog sheets ──────────────────────────────────────────────────────────
 
 def ragged_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -413,5 +410,57 @@ def file_classify(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    return MF.latest_snapshot(MF.classify(_plan(spark, root).inputs.file_manifest()))
+    """Newest recognised file per folder and source; reports folders lacking a source."""
+    return publish.latest_snapshot(spark, root)
+
+
+def source_intake(spark: SparkSession, root: str) -> DataFrame:
+    return publish.source_intake(spark, root)
+
+
+def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
+    return publish.snapshot_replace(spark, root)
+
+
+# ── published runs ──────────────────────────────────────────────────────────
+
+def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
+    return publish.catalog_refresh(spark, root)
+
+
+def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    return publish.catalog_quarantine(spark, root)
+
+
+def invoice_parse_issues(spark: SparkSession, root: str) -> DataFrame:
+    return publish.invoice_parse_issues(spark, root)
+
+
+def commission_run(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
+    return run.commission_run(spark, root, period)
+
+
+def seller_report_export(spark: SparkSession, root: str,
+                         period: Period = REPORT_PERIOD) -> DataFrame:
+    return run.seller_report_export(spark, root, period)
+
+
+def global_report_export(spark: SparkSession, root: str,
+                         period: Period = REPORT_PERIOD) -> DataFrame:
+    return run.global_report_export(spark, root, period)
+
+
+def commission_backfill(spark: SparkSession, root: str) -> DataFrame:
+    return backfill.commission_backfill(spark, root)
+
+
+# ── streams ─────────────────────────────────────────────────────────────────
+
+def payment_stream_commissions(spark: SparkSession, root: str,
+                               period: Period = REPORT_PERIOD) -> DataFrame:
+    return ledger_stream.payment_stream_commissions(spark, root, period)
+
+
+def late_posting_monitor(spark: SparkSession, root: str) -> DataFrame:
+    return ledger_stream.late_posting_monitor(spark, root)
 

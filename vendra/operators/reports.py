@@ -10,7 +10,7 @@ executor before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendra import policy
@@ -173,7 +173,6 @@ def summary_positions(global_rows: DataFrame) -> DataFrame:
     The window is per period; a period's summary has one row per seller, so
     no partition grows with the number of invoices.
     """
-    from pyspark.sql import Window
     is_total = F.col("seller") == policy.TOTAL_ROW_LABEL
     w = Window.partitionBy("period_id").orderBy(is_total.asc(), F.col("net").desc(),
                                                 F.col("seller").asc())
@@ -182,7 +181,6 @@ def summary_positions(global_rows: DataFrame) -> DataFrame:
 
 def client_positions(report: DataFrame) -> DataFrame:
     """Position of client report lines within each seller: net descending, then keys."""
-    from pyspark.sql import Window
     w = Window.partitionBy("period_id", "seller").orderBy(
         F.col("net").desc(), F.col("client").asc_nulls_first(),
         *[F.col(k).asc_nulls_first() for k in ROLLUP_KEYS[1:]])
