@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions import normalize as N
-from vendra.functions.dates import account_age, parse_text_timestamp
+from vendra.functions import dates as D
+from vendra.functions.dates import parse_text_timestamp
 from vendra.operators import aliases as A
 from vendra.operators import catalog as C
 from vendra.operators import invoices as I
@@ -144,11 +145,11 @@ def handoff_flag(spark: SparkSession, root: str) -> DataFrame:
                          N.is_handoff("handoff").alias("is_handoff"))
 
 
-def account_age_at(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
+def account_age(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
     """Each alias owner's account age at the period end."""
     index = _plan(spark, root).alias_index
     return index.select("alias", "start_month", "start_year",
-                        account_age("start_month", "start_year", F.lit(period.end)).alias("age"))
+                        D.account_age("start_month", "start_year", F.lit(period.end)).alias("age"))
 
 
 # ── invoices and payments ───────────────────────────────────────────────────
