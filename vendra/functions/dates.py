@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendra.functions.cols import ColumnOrName, as_col
@@ -10,42 +10,59 @@ from vendra.functions.text import strip
 
 _DAY_MICROS = 86_400_000_000
 
-# Accepted text layouts, tried in order: (pattern, index of year, month, day
-# groups, whether hours/minutes/seconds follow in groups 4-6).
-_TEXT_DATE_LAYOUTS = (
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$", (1, 2, 3), True),
-    (r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$", (1, 2, 3), False),
-    (r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", (3, 2, 1), False),
-    (r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$", (1, 2, 3), False),
-    (r"^([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})$", (3, 2, 1), False),
-    (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", (1, 2, 3), False),
-)
+def _part(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i))
 
 
-def _group(t: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(t, pattern, idx).cast("int")
+def _is_len(c: Column, *lengths: int) -> Column:
+    return F.length(c).isin(*lengths)
 
 
-def parse_text_timestamp(c: ColumnOrName) -> Column:
-    """Parse a register date text into a local timestamp, NULL when invalid.
+def _from_parts(parts: Column, seps: Column, plain: Column) -> Column:
+    p1, p2, p3 = (_part(parts, i) for i in (1, 2, 3))
+    h, mi, se = (_part(parts, i) for i in (4, 5, 6))
+    zero = F.lit(0)
 
-    The trimmed text may be ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``,
-    ``d/M/yyyy``, ``yyyy-M-d``, ``d-M-yyyy`` or ``yyyy/M/d``.  Impossible
-    calendar dates such as 31/02/2025 give NULL.
+    def ymd(y: Column, m: Column, d: Column) -> Column:
+        return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), zero, zero, zero)
+
+    year_first = _is_len(p1, 4) & _is_len(p2, 1, 2) & _is_len(p3, 1, 2)
+    year_last = _is_len(p1, 1, 2) & _is_len(p2, 1, 2) & _is_len(p3, 4)
+    clock = (_is_len(p1, 4) & _is_len(p2, 2) & _is_len(p3, 2) & _is_len(h, 2) & _is_len(mi, 2)
+             & _is_len(se, 2) & (h.cast("int") < 24) & (mi.cast("int") < 60) & (se.cast("int") < 60))
+    timed = F.try_make_timestamp_ntz(p1.cast("int"), p2.cast("int"), p3.cast("int"),
+                                     h.cast("int"), mi.cast("int"), se.cast("int"))
+    return F.when(plain, F.when((seps == "-- ::") & clock, timed)
+                  .when((seps == "--") & year_first, ymd(p1, p2, p3))
+                  .when((seps == "//") & year_last, ymd(p3, p2, p1))
+                  .when((seps == "--") & year_last, ymd(p3, p2, p1))
+                  .when((seps == "//") & year_first, ymd(p1, p2, p3)))
+
+
+def with_text_timestamps(df: DataFrame, columns: dict[str, ColumnOrName]) -> DataFrame:
+    """Add timestamp columns parsed from register date texts.
+
+    ``columns`` maps each new column to its text.  Accepted layouts of the
+    trimmed text: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``d/M/yyyy``,
+    ``yyyy-M-d``, ``d-M-yyyy`` and ``yyyy/M/d`` (day and month with one or
+    two digits).  Impossible calendar dates such as 31/02/2025 and any other
+    text give NULL.
+
+    The trimmed text is split once on its separators; the separators left
+    over and the lengths of the digit groups decide the layout.  Text, parts
+    and separators are projected first, so each is computed once per row.
     """
-    t = strip(c)
-    options = []
-    for pattern, (yi, mi, di), timed in _TEXT_DATE_LAYOUTS:
-        y, m, d = (_group(t, pattern, i) for i in (yi, mi, di))
-        if timed:
-            hh, mm, ss = (_group(t, pattern, i) for i in (4, 5, 6))
-            valid_clock = (hh < 24) & (mm < 60) & (ss < 60)
-            ts = F.when(valid_clock, F.try_make_timestamp_ntz(y, m, d, hh, mm, ss))
-        else:
-            zero = F.lit(0)
-            ts = F.try_make_timestamp_ntz(y, m, d, zero, zero, zero)
-        options.append(F.when(t.rlike(pattern), ts))
-    return F.coalesce(*options)
+    helpers = []
+    for name, text in columns.items():
+        t = strip(as_col(text))
+        helpers += [F.split(t, "[-/ :]").alias(f"_{name}_parts"),
+                    F.translate(t, "0123456789", "").alias(f"_{name}_seps"),
+                    (F.translate(t, "0123456789-/: ", "") == "").alias(f"_{name}_plain")]
+    staged = df.select("*", *helpers)
+    parsed = staged.select("*", *[
+        _from_parts(F.col(f"_{name}_parts"), F.col(f"_{name}_seps"), F.col(f"_{name}_plain"))
+        .alias(name) for name in columns])
+    return parsed.drop(*[f"_{name}_{k}" for name in columns for k in ("parts", "seps", "plain")])
 
 
 def floor_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

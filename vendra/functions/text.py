@@ -7,19 +7,23 @@ from pyspark.sql import functions as F
 
 from vendra.functions.cols import ColumnOrName, as_col
 
-# Leading or trailing Unicode white space (including no-break spaces).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, the
+# spaces U+2000 to U+200A, line and paragraph separators, narrow no-break
+# space, medium mathematical space and ideographic space.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680"
+               + "".join(chr(cp) for cp in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def strip(c: ColumnOrName) -> Column:
-    """Remove surrounding Unicode white space, like Python's ``str.strip``."""
-    return F.regexp_replace(as_col(c), _EDGE_SPACE, "")
+    """Remove surrounding Unicode white space (no-break spaces included)."""
+    return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def blank_to_null(c: ColumnOrName) -> Column:
     """NULL for an empty string, the value otherwise."""
-    col = as_col(c)
-    return F.when(col != "", col)
+    return F.nullif(as_col(c), F.lit(""))
 
 
 def strip_or_null(c: ColumnOrName) -> Column:

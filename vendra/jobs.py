@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from vendra import policy
 from vendra.functions import normalize as N
 from vendra.functions import dates as D
-from vendra.functions.dates import parse_text_timestamp
+from vendra.functions.dates import with_text_timestamps
 from vendra.operators import aliases as A
 from vendra.operators import catalog as C
 from vendra.operators import invoices as I
@@ -164,8 +164,8 @@ def fiscal_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def date_parse(spark: SparkSession, root: str) -> DataFrame:
     reg = _plan(spark, root).register
-    return reg.select(F.col("invoiced_at").alias("raw"),
-                      parse_text_timestamp("invoiced_at").alias("invoiced_at"))
+    raw = reg.select(F.col("invoiced_at").alias("raw"))
+    return with_text_timestamps(raw, {"invoiced_at": "raw"})
 
 
 def tax_exclusive_base(spark: SparkSession, root: str) -> DataFrame:

@@ -38,10 +38,11 @@ def clean_seller(sheet: Column | None = None) -> Column:
     return F.when(sheet == policy.SHEET_WING, N.wing_seller("seller")).otherwise(trimmed)
 
 
-def _clean(mapped: DataFrame, source: str, seller: Column, handoff: Column,
+def _clean(mapped: DataFrame, source: str | Column, seller: Column, handoff: Column,
            channel: Column) -> DataFrame:
+    source_col = F.lit(source) if isinstance(source, str) else source
     return mapped.select(
-        F.lit(source).alias("source"),
+        source_col.alias("source"),
         "path",
         "row_no",
         strip_or_null("client").alias("client"),
@@ -81,12 +82,26 @@ def catalog_wing(mapped: DataFrame) -> DataFrame:
 
 
 def cleaned_catalogs(mapped: DataFrame) -> DataFrame:
-    """All cleaned rows of the three catalogs, with ``src_rank`` for merge order."""
-    rows = catalog_main(mapped).unionByName(catalog_fallback(mapped)).unionByName(
-        catalog_wing(mapped))
+    """All cleaned rows of the three catalogs, with ``src_rank`` for merge order.
+
+    One pass over the bound rows: the per-sheet rules of :func:`catalog_main`,
+    :func:`catalog_fallback` and :func:`catalog_wing` are chosen by sheet.
+    """
+    sheet = F.col("sheet")
+    is_main = sheet == policy.SHEET_MAIN
+    is_fallback = sheet == policy.SHEET_FALLBACK
+    is_wing = sheet == policy.SHEET_WING
+    source = (F.when(is_main, F.lit(policy.SOURCE_MAIN))
+              .when(is_fallback, F.lit(policy.SOURCE_FALLBACK))
+              .otherwise(F.lit(policy.SOURCE_WING)))
+    rows = mapped.filter(sheet.isin(*policy.SHEET_HEADERS) & seller_kept())
+    cleaned = _clean(
+        rows, source, clean_seller(),
+        F.when(is_fallback, F.lit(None).cast("string")).otherwise(strip_or_null("handoff")),
+        F.when(is_wing, N.channel("channel")).otherwise(F.lit(policy.CATALOG_CHANNEL)))
     rank = (F.when(F.col("source") == policy.SOURCE_MAIN, 0)
             .when(F.col("source") == policy.SOURCE_FALLBACK, 1).otherwise(2))
-    return rows.withColumn("src_rank", rank)
+    return cleaned.withColumn("src_rank", rank)
 
 
 def seller_decisions(mapped: DataFrame) -> DataFrame:

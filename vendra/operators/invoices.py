@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendra import policy
-from vendra.functions.dates import parse_text_timestamp
+from vendra.functions.dates import with_text_timestamps
 from vendra.functions.numbers import parse_decimal
 from vendra.functions.text import strip, strip_or_null
 
@@ -14,25 +14,46 @@ INVOICE_COLUMNS = ("invoice_no", "partner", "invoiced_at", "due_at", "status", "
                    "sat_status", "total")
 
 
-def invoice_clean(register: DataFrame) -> DataFrame:
-    """Every register line, cleaned; the row count is unchanged.
+def invoice_keys(register: DataFrame) -> DataFrame:
+    """Register lines with trimmed keys and statuses; dates and total still text.
 
-    Keys and statuses are trimmed (case kept, blank to NULL), the partner is
-    trimmed and upper-cased, dates are parsed from their text layouts and the
-    total is a plain decimal number or 0.
+    Trimming is cheap; parsing is not.  Jobs that keep only some lines (the
+    fiscally valid ones paid in a period) filter and join on this form and
+    parse only the lines they keep, with :func:`parse_values`.
     """
     return register.select(
         strip_or_null("invoice_no").alias("invoice_no"),
         F.upper(strip_or_null("partner")).alias("partner"),
-        parse_text_timestamp("invoiced_at").alias("invoiced_at"),
-        parse_text_timestamp("due_at").alias("due_at"),
+        strip("invoiced_at").alias("_invoiced_text"),
+        strip("due_at").alias("_due_text"),
         strip_or_null("status").alias("status"),
         strip_or_null("cfdi_status").alias("cfdi_status"),
         strip_or_null("sat_status").alias("sat_status"),
-        F.coalesce(parse_decimal("total"), F.lit(0.0)).alias("total"),
+        strip("total").alias("_total_text"),
     )
 
 
+def parse_values(keyed: DataFrame, due_date: bool = True) -> DataFrame:
+    """Parse the date texts and the total of :func:`invoice_keys` rows."""
+    dates = {"invoiced_at": "_invoiced_text"}
+    if due_date:
+        dates["due_at"] = "_due_text"
+    parsed = with_text_timestamps(keyed, dates)
+    total = F.coalesce(parse_decimal("_total_text"), F.lit(0.0)).alias("total")
+    return parsed.drop("_invoiced_text", "_due_text").withColumn("total", total) \
+        .drop("_total_text")
+
+
+def invoice_clean(register: DataFrame) -> DataFrame:
+    """Every register line, cleaned; the row count is unchanged.
+
+    Keys and statuses are trimmed (case kept, blank to NULL), the partner is
+    trimmed and upper-cased, dates are parsed from their text layouts and the
+    total is a plain decimal number or 0.
+    """
+    return parse_values(invoice_keys(register)).select(*INVOICE_COLUMNS)
+
+
 def is_fiscally_valid():
     return ((F.col("status") == policy.INVOICE_REGISTERED)
             & (F.col("cfdi_status") == policy.CFDI_SIGNED)
@@ -45,23 +66,30 @@ def fiscal_filter(clean: DataFrame) -> DataFrame:
 
 
 def valid_invoices(register: DataFrame) -> DataFrame:
-    """Fiscally valid, cleaned invoices with an invoice number: the side joined to payments."""
-    clean = invoice_clean(register.select("invoice_no", "partner", "invoiced_at", "due_at",
-                                          "status", "cfdi_status", "sat_status", "total"))
-    return fiscal_filter(clean).filter(F.col("invoice_no").isNotNull())
+    """Fiscally valid, cleaned invoices with an invoice number."""
+    return parse_values(valid_invoice_keys(register)).select(*INVOICE_COLUMNS)
+
+
+def valid_invoice_keys(register: DataFrame) -> DataFrame:
+    """Fiscally valid register lines with a number, dates and total not yet parsed."""
+    keyed = invoice_keys(register.select("invoice_no", "partner", "invoiced_at", "due_at",
+                                         "status", "cfdi_status", "sat_status", "total"))
+    return fiscal_filter(keyed).filter(F.col("invoice_no").isNotNull())
 
 
 def parse_issues(register: DataFrame) -> DataFrame:
     """Register lines whose number, date or total cannot be read."""
-    raw_date = strip("invoiced_at")
-    rows = register.select(
+    raw = register.select(
         strip_or_null("invoice_no").alias("invoice_no"),
         F.col("invoiced_at").alias("raw_invoiced_at"),
-        F.col("total").alias("raw_total"),
-        strip_or_null("invoice_no").isNull().alias("blank_number"),
-        (F.coalesce(raw_date, F.lit("")) != "") & parse_text_timestamp("invoiced_at").isNull(),
-        parse_decimal("total").isNull().alias("bad_total"),
-    ).toDF("invoice_no", "raw_invoiced_at", "raw_total", "blank_number", "bad_date", "bad_total")
+        F.col("total").alias("raw_total"))
+    parsed = with_text_timestamps(raw, {"_invoiced_at": "raw_invoiced_at"})
+    rows = parsed.select(
+        "invoice_no", "raw_invoiced_at", "raw_total",
+        F.col("invoice_no").isNull().alias("blank_number"),
+        ((F.coalesce(strip("raw_invoiced_at"), F.lit("")) != "")
+         & F.col("_invoiced_at").isNull()).alias("bad_date"),
+        parse_decimal("raw_total").isNull().alias("bad_total"))
     return rows.filter(F.col("blank_number") | F.col("bad_date") | F.col("bad_total"))
 
 

@@ -12,19 +12,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendra import policy
+from vendra.operators import invoices as I
 from vendra.functions.dates import floor_days_between
 from vendra.functions.numbers import money_sum, round_cents_half_even, to_money
 
 
-def invoice_payment_join(valid: DataFrame, latest: DataFrame) -> DataFrame:
+def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame) -> DataFrame:
     """Each valid invoice row with its invoice's latest payment time.
 
-    Repeated invoice rows each appear with their own total; invoices without
-    a paid line drop out.  Both sides are hash-partitioned on the invoice
-    number, which is close to unique, so the join has no hot key.
+    Takes valid register lines whose dates and total are still text
+    (:func:`vendra.operators.invoices.valid_invoice_keys`) and parses them
+    after the join, so lines without a payment (or outside a period) are
+    never parsed.  Repeated invoice rows each appear with their own total;
+    invoices without a paid line drop out.  Both sides are hash-partitioned
+    on the invoice number, which is close to unique, so the join has no hot
+    key.
     """
-    return valid.select("invoice_no", "partner", "invoiced_at", "total").join(
-        latest, "invoice_no")
+    keys = valid_keys.select("invoice_no", "partner", "_invoiced_text", "_total_text")
+    joined = keys.join(latest, "invoice_no")
+    return I.parse_values(joined.withColumn("_due_text", F.lit(None).cast("string")),
+                          due_date=False).select("invoice_no", "partner", "invoiced_at",
+                                                 "total", "paid_at")
 
 
 def with_amounts(rows: DataFrame) -> DataFrame:

@@ -76,7 +76,7 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 16,
         index = spark.read.parquet(f"{stage}/alias_index")
         for number, ids in enumerate(batches):
             batch = requests.filter(F.col("request_id").isin(ids))
-            paid = R.with_amounts(assign_requests(joined, batch))
+            paid = plan.stage(R.with_amounts(assign_requests(joined, batch)))
             owners = PR.partner_owners(R.partner_volume(paid), index)
             priced = PR.price_partners(owners, plan.rates)
             detail = PR.detail_columns(PR.priced_rows(paid, priced, plan.bands), keep_period=True)

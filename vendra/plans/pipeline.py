@@ -46,14 +46,8 @@ class CommissionPlan:
 
     @cached_property
     def mapped(self) -> DataFrame:
-        """Catalog rows bound to their headers, one string column per field.
-
-        The binding expressions are large; written once to the checkpoint
-        folder, the cleaning steps above them plan and run against plain
-        columns instead of re-deriving every field inside every filter.
-        """
-        checkpoint_dir(self.spark)
-        return S.column_mapping(self.sheet_rows).checkpoint(eager=True)
+        """Catalog rows bound to their headers, one string column per field."""
+        return S.column_mapping(self.sheet_rows)
 
     @cached_property
     def cleaned(self) -> DataFrame:
@@ -96,6 +90,10 @@ class CommissionPlan:
     def valid_invoices(self) -> DataFrame:
         return I.valid_invoices(self.register)
 
+    @cached_property
+    def valid_keys(self) -> DataFrame:
+        return I.valid_invoice_keys(self.register)
+
     @cached_property
     def paid_lines(self) -> DataFrame:
         return PAY.paid_filter(self.inputs.payment_ledger())
@@ -106,7 +104,7 @@ class CommissionPlan:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return R.invoice_payment_join(self.valid_invoices, self.latest)
+        return R.invoice_payment_join(self.valid_keys, self.latest)
 
     # ── policy tables ───────────────────────────────────────────────────────
     @cached_property
@@ -118,21 +116,32 @@ class CommissionPlan:
         return self.inputs.collection_bands()
 
     # ── periods ─────────────────────────────────────────────────────────────
+    def stage(self, df: DataFrame) -> DataFrame:
+        """Compute ``df`` once into the checkpoint folder.
+
+        Paid rows feed both the per-partner volume and the join back to the
+        invoices; staging them keeps the register and ledger from being
+        scanned and cleaned twice, and cuts the lineage a lost executor
+        would replay.
+        """
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
+
     def paid_in(self, period: Period) -> DataFrame:
-        """Paid invoice rows of one period, with base and days late.
+        """Paid invoice rows of one period, with base and days late (staged).
 
         The period bound is applied to the per-invoice latest payment before
         the join, which shrinks the join's payment side to the period.
         """
         latest = self.latest.filter(period.contains(F.col("paid_at")))
-        joined = R.invoice_payment_join(self.valid_invoices, latest)
-        return R.with_amounts(assign_single(joined, period))
+        joined = R.invoice_payment_join(self.valid_keys, latest)
+        return self.stage(R.with_amounts(assign_single(joined, period)))
 
     def paid_by_month(self) -> DataFrame:
-        return R.with_amounts(assign_months(self.joined))
+        return self.stage(R.with_amounts(assign_months(self.joined)))
 
     def paid_for_requests(self, requests: DataFrame) -> DataFrame:
-        return R.with_amounts(assign_requests(self.joined, requests))
+        return self.stage(R.with_amounts(assign_requests(self.joined, requests)))
 
     # ── pricing ─────────────────────────────────────────────────────────────
     def owners(self, paid: DataFrame) -> DataFrame:

@@ -8,9 +8,7 @@ fall back to a fresh temporary folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -40,22 +38,14 @@ def build_session(master: str | None = None, app_name: str = "vendra",
         builder = builder.master(master)
     settings = dict(RECOMMENDED_CONF)
     settings["spark.ui.enabled"] = "false"
+    # Checkpoint files of a finished job are removed once nothing refers to them.
+    settings["spark.cleaner.referenceTracking.cleanCheckpoints"] = "true"
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Apply the runtime SQL settings to an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:
-            # Some settings are static on a running session; keep its value.
-            pass
-
-
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
@@ -90,11 +80,6 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([base, "vendra", *parts])
 
 
-def fresh_work_path(spark: SparkSession, *parts: str) -> str:
-    """A new, unique path below the shared folder, for one run's scratch."""
-    return work_path(spark, *parts, uuid.uuid4().hex)
-
-
 def output_root(spark: SparkSession) -> str:
     """Where registered jobs publish their tables.
 
@@ -107,15 +92,6 @@ def output_root(spark: SparkSession) -> str:
     return work_path(spark, "output")
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system API."""
     jvm = spark.sparkContext._jvm
@@ -133,30 +109,3 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
-
-
-def rename_path(spark: SparkSession, src: str, dst: str) -> bool:
-    """Atomically move a folder this job wrote into place."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    parent = d.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(s, d))
-
-
-def delete_own_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job created itself in this run."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    if fs.exists(hpath):
-        fs.delete(hpath, True)
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")
