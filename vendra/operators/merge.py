@@ -32,13 +32,16 @@ from vendra import policy
 from vendra.functions import normalize as N
 from vendra.session import checkpoint_dir
 
-ORDER_KEY = F.struct("src_rank", "path", "row_no")
+
+def order_key():
+    """Merge position of a row: source rank, then path, then row number."""
+    return F.struct("src_rank", "path", "row_no")
 
 
 def with_aliases(cleaned: DataFrame) -> DataFrame:
     """Add ``aliases`` (the row's match keys) and ``ord`` (its merge position)."""
     return (cleaned.withColumn("aliases", N.alias_keys("client", "fiscal_name", "alt_name"))
-            .withColumn("ord", ORDER_KEY))
+            .withColumn("ord", order_key()))
 
 
 def _explode(df: DataFrame) -> DataFrame:
