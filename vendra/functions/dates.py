@@ -10,59 +10,52 @@ from vendra.functions.text import strip
 
 _DAY_MICROS = 86_400_000_000
 
-def _part(parts: Column, i: int) -> Column:
-    return F.try_element_at(parts, F.lit(i))
-
-
-def _is_len(c: Column, *lengths: int) -> Column:
-    return F.length(c).isin(*lengths)
-
-
-def _from_parts(parts: Column, seps: Column, plain: Column) -> Column:
-    p1, p2, p3 = (_part(parts, i) for i in (1, 2, 3))
-    h, mi, se = (_part(parts, i) for i in (4, 5, 6))
-    zero = F.lit(0)
-
-    def ymd(y: Column, m: Column, d: Column) -> Column:
-        return F.try_make_timestamp_ntz(y.cast("int"), m.cast("int"), d.cast("int"), zero, zero, zero)
-
-    year_first = _is_len(p1, 4) & _is_len(p2, 1, 2) & _is_len(p3, 1, 2)
-    year_last = _is_len(p1, 1, 2) & _is_len(p2, 1, 2) & _is_len(p3, 4)
-    clock = (_is_len(p1, 4) & _is_len(p2, 2) & _is_len(p3, 2) & _is_len(h, 2) & _is_len(mi, 2)
-             & _is_len(se, 2) & (h.cast("int") < 24) & (mi.cast("int") < 60) & (se.cast("int") < 60))
-    timed = F.try_make_timestamp_ntz(p1.cast("int"), p2.cast("int"), p3.cast("int"),
-                                     h.cast("int"), mi.cast("int"), se.cast("int"))
-    return F.when(plain, F.when((seps == "-- ::") & clock, timed)
-                  .when((seps == "--") & year_first, ymd(p1, p2, p3))
-                  .when((seps == "//") & year_last, ymd(p3, p2, p1))
-                  .when((seps == "--") & year_last, ymd(p3, p2, p1))
-                  .when((seps == "//") & year_first, ymd(p1, p2, p3)))
+def _shapes(*patterns: str) -> tuple[str, ...]:
+    """Digit shapes of a layout: ``d`` and ``M`` stand for one or two digits."""
+    shapes = [""]
+    for ch in patterns[0]:
+        if ch in "dM":
+            shapes = [s + w for s in shapes for w in ("9", "99")]
+        elif ch == "y":
+            shapes = [s + "9" for s in shapes]
+        else:
+            shapes = [s + ch for s in shapes]
+    return tuple(shapes)
+
+
+# Date-only layouts of register texts, in the order they are tried.
+_DATE_LAYOUTS = ("yyyy-MM-dd", "d/M/yyyy", "yyyy-M-d", "d-M-yyyy", "yyyy/M/d")
+_CLOCK_SHAPE = "9999-99-99 99:99:99"
+
+
+def parse_text_timestamp(c: ColumnOrName) -> Column:
+    """Parse a register date text into a local timestamp, NULL when invalid.
+
+    Accepted layouts of the trimmed text, tried in this order:
+    ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``d/M/yyyy``, ``yyyy-M-d``,
+    ``d-M-yyyy`` and ``yyyy/M/d`` (day and month with one or two digits,
+    years with four).  Impossible calendar dates such as 31/02/2025 and any
+    other text give NULL.
+
+    Each layout is guarded by the text's digit shape (every ASCII digit
+    replaced by 9), so only the matching built-in parser runs, and no
+    longer digit run can slip through a lenient pattern.
+    """
+    t = strip(c)
+    shape = F.translate(t, "0123456789", "9999999999")
+    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    clock = [F.substring(t, i, 2).cast("int") for i in (12, 15, 18)]
+    in_range = (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
+    timed = F.when((shape == _CLOCK_SHAPE) & in_range, F.try_make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day), *clock))
+    dated = [F.when(shape.isin(*_shapes(layout)), F.try_to_date(t, layout))
+             for layout in _DATE_LAYOUTS]
+    return F.coalesce(timed, F.coalesce(*dated).cast("timestamp_ntz"))
 
 
 def with_text_timestamps(df: DataFrame, columns: dict[str, ColumnOrName]) -> DataFrame:
-    """Add timestamp columns parsed from register date texts.
-
-    ``columns`` maps each new column to its text.  Accepted layouts of the
-    trimmed text: ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``d/M/yyyy``,
-    ``yyyy-M-d``, ``d-M-yyyy`` and ``yyyy/M/d`` (day and month with one or
-    two digits).  Impossible calendar dates such as 31/02/2025 and any other
-    text give NULL.
-
-    The trimmed text is split once on its separators; the separators left
-    over and the lengths of the digit groups decide the layout.  Text, parts
-    and separators are projected first, so each is computed once per row.
-    """
-    helpers = []
-    for name, text in columns.items():
-        t = strip(as_col(text))
-        helpers += [F.split(t, "[-/ :]").alias(f"_{name}_parts"),
-                    F.translate(t, "0123456789", "").alias(f"_{name}_seps"),
-                    (F.translate(t, "0123456789-/: ", "") == "").alias(f"_{name}_plain")]
-    staged = df.select("*", *helpers)
-    parsed = staged.select("*", *[
-        _from_parts(F.col(f"_{name}_parts"), F.col(f"_{name}_seps"), F.col(f"_{name}_plain"))
-        .alias(name) for name in columns])
-    return parsed.drop(*[f"_{name}_{k}" for name in columns for k in ("parts", "seps", "plain")])
+    """Add timestamp columns parsed with :func:`parse_text_timestamp`."""
+    return df.withColumns({name: parse_text_timestamp(text) for name, text in columns.items()})
 
 
 def floor_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

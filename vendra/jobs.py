@@ -179,7 +179,7 @@ def invoice_validity_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_invoice_audit(spark: SparkSession, root: str) -> DataFrame:
-    return I.duplicate_numbers(_plan(spark, root).valid_invoices)
+    return I.duplicate_numbers(_plan(spark, root).valid_keys)
 
 
 def paid_filter(spark: SparkSession, root: str) -> DataFrame:

@@ -100,26 +100,26 @@ def validity_breakdown(clean: DataFrame) -> DataFrame:
             .withColumn("valid", F.coalesce(is_fiscally_valid(), F.lit(False))))
 
 
-def duplicate_numbers(valid: DataFrame) -> DataFrame:
+def duplicate_numbers(valid_keys: DataFrame) -> DataFrame:
     """Invoice numbers on two or more fiscally valid rows.
 
-    Two aggregation levels (distinct full rows, then numbers) keep every step
-    a partial aggregation, so one number with very many rows is no hot task.
+    Takes :func:`valid_invoice_keys`.  Numbers are counted on the trimmed
+    keys first, so only rows of repeated numbers are parsed; then distinct
+    full rows are counted per number in one chain of partial aggregations,
+    so one number with very many rows is no hot task.
     """
-    distinct_rows = valid.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    per_total = (distinct_rows.groupBy("invoice_no", "total")
-                 .agg(F.sum("copies").alias("n")))
-    totals = per_total.groupBy("invoice_no").agg(
-        F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_totals"))
-    full = distinct_rows.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("distinct_rows"))
-    partners = (distinct_rows.filter(F.col("partner").isNotNull())
-                .select("invoice_no", "partner").distinct()
-                .groupBy("invoice_no").agg(F.array_sort(F.collect_list("partner")).alias("partners")))
-    return (totals.filter(F.col("rows") >= 2)
-            .join(full, "invoice_no")
-            .join(partners, "invoice_no", "left")
-            .select("invoice_no",
-                    F.col("rows").cast("bigint").alias("rows"),
-                    F.col("distinct_totals").cast("bigint").alias("distinct_totals"),
-                    (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
-                    F.coalesce("partners", F.array().cast("array<string>")).alias("partners")))
+    repeated = (valid_keys.groupBy("invoice_no").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") >= 2).select("invoice_no"))
+    rows = parse_values(valid_keys.join(repeated, "invoice_no", "left_semi"))
+    distinct_rows = rows.groupBy(*INVOICE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    per_number = distinct_rows.groupBy("invoice_no").agg(
+        F.sum("copies").alias("rows"),
+        F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("total").alias("distinct_totals"),
+        F.array_sort(F.collect_set("partner")).alias("partners"))
+    return per_number.select(
+        "invoice_no",
+        F.col("rows").cast("bigint").alias("rows"),
+        F.col("distinct_totals").cast("bigint").alias("distinct_totals"),
+        (F.col("rows") - F.col("distinct_rows")).cast("bigint").alias("exact_copies"),
+        "partners")
