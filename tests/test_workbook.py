@@ -1,0 +1,72 @@
+"""Reading workbooks: a small workbook written here is read back as sheet rows."""
+
+from __future__ import annotations
+
+import zipfile
+
+from vendra.sources.workbook import read_workbooks
+
+CONTENT_TYPES = """<?xml version="1.0" encoding="UTF-8"?>
+<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">
+<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>
+<Default Extension="xml" ContentType="application/xml"/>
+</Types>"""
+WORKBOOK = """<?xml version="1.0" encoding="UTF-8"?>
+<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+ xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">
+<sheets><sheet name="Margen_Tarifario" sheetId="1" r:id="rId1"/><sheet name="Wing" sheetId="2" r:id="rId2"/></sheets>
+</workbook>"""
+RELS = """<?xml version="1.0" encoding="UTF-8"?>
+<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">
+<Relationship Id="rId1" Type="worksheet" Target="worksheets/sheet1.xml"/>
+<Relationship Id="rId2" Type="worksheet" Target="worksheets/sheet2.xml"/>
+</Relationships>"""
+SHARED = """<?xml version="1.0" encoding="UTF-8"?>
+<sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<si><t>Cliente</t></si><si><t>KAM</t></si><si><r><t>Mes </t></r><r><t>Inicio</t></r></si>
+<si><t>Acme</t></si><si><t>Ana Ruiz</t></si>
+</sst>"""
+STYLES = """<?xml version="1.0" encoding="UTF-8"?>
+<styleSheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">
+<numFmts><numFmt numFmtId="164" formatCode="dd/mm/yyyy"/></numFmts>
+<cellXfs><xf numFmtId="0"/><xf numFmtId="164"/><xf numFmtId="14"/></cellXfs>
+</styleSheet>"""
+SHEET1 = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="s"><v>2</v></c><c r="D1" t="inlineStr"><is><t>Alta</t></is></c></row>
+<row r="2"><c r="A2" t="s"><v>3</v></c><c r="B2" t="s"><v>4</v></c><c r="C2"><v>3</v></c><c r="D2" s="1"><v>45658</v></c></row>
+<row r="4"><c r="A4" t="inlineStr"><is><t>Beta</t></is></c><c r="C4"><v>2.5</v></c></row>
+</sheetData></worksheet>"""
+SHEET2 = """<?xml version="1.0" encoding="UTF-8"?>
+<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>
+<row r="1"><c r="A1" t="inlineStr"><is><t>Name</t></is></c><c r="B1" t="b"><v>1</v></c></row>
+</sheetData></worksheet>"""
+
+
+def write_workbook(path):
+    # A made-up two-sheet workbook with shared and inline strings, a gap and a date.
+    with zipfile.ZipFile(path, "w") as zf:
+        zf.writestr("[Content_Types].xml", CONTENT_TYPES)
+        zf.writestr("xl/workbook.xml", WORKBOOK)
+        zf.writestr("xl/_rels/workbook.xml.rels", RELS)
+        zf.writestr("xl/sharedStrings.xml", SHARED)
+        zf.writestr("xl/styles.xml", STYLES)
+        zf.writestr("xl/worksheets/sheet1.xml", SHEET1)
+        zf.writestr("xl/worksheets/sheet2.xml", SHEET2)
+
+
+def test_read_workbook(spark, tmp_path):
+    folder = tmp_path / "catalogos" / "R1"
+    folder.mkdir(parents=True)
+    write_workbook(folder / "Margen_Tarifario.xlsx")
+    (folder / "notes.txt").write_text("not a workbook")
+    rows = read_workbooks(spark, str(tmp_path)).collect()
+    got = sorted((r.path.rsplit("/", 1)[-1], r.sheet, r.row_no, list(r.cells)) for r in rows)
+    assert got == [
+        ("Margen_Tarifario.xlsx", "Margen_Tarifario", 0, ["Cliente", "KAM", "Mes Inicio", "Alta"]),
+        ("Margen_Tarifario.xlsx", "Margen_Tarifario", 1, ["Acme", "Ana Ruiz", "3", "2025-01-01 00:00:00"]),
+        ("Margen_Tarifario.xlsx", "Margen_Tarifario", 3, ["Beta", None, "2.5"]),
+        ("Margen_Tarifario.xlsx", "Wing", 0, ["Name", "TRUE"]),
+    ]
+    only_wing = read_workbooks(spark, str(tmp_path), sheets=["Wing"]).collect()
+    assert [r.sheet for r in only_wing] == ["Wing"]

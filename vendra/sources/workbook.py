@@ -1,0 +1,165 @@
+"""Reading ``.xlsx`` workbooks into sheet rows.
+
+A workbook is one zip file and cannot be split, so the unit of parallelism
+is the file: ``binaryFile`` lists and loads the files, and ``mapInPandas``
+parses each one on an executor, emitting ``path, sheet, row_no, cells``
+(row 0 is the sheet's first row) — the same layout as the catalog sheet
+table, so everything downstream is unchanged.
+
+Cell values become text: shared and inline strings as stored, booleans as
+``TRUE``/``FALSE``, whole numbers without a fraction, dates and times
+(number cells with a date format) as ``yyyy-MM-dd HH:mm:ss``.  Missing
+cells inside a row are NULL; rows keep their sheet position.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator
+from xml.etree import ElementTree as ET
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+
+SHEET_ROWS_SCHEMA = "path string, sheet string, row_no bigint, cells array<string>"
+
+_NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
+       "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+_REL_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+
+# Built-in number formats that show dates or times (ECMA-376, part 1, 18.8.30).
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_DATE_CODE = re.compile(r"[dmyhs]", re.IGNORECASE)
+_CELL_REF = re.compile(r"([A-Z]+)(\d+)")
+_ROWS_PER_BATCH = 10_000
+
+
+def _column_index(letters: str) -> int:
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+
+
+def _shared_strings(zf: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in zf.namelist():
+        return []
+    root = ET.fromstring(zf.read("xl/sharedStrings.xml"))
+    return [_text(si) for si in root.findall("m:si", _NS)]
+
+
+def _date_styles(zf: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format shows a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    root = ET.fromstring(zf.read("xl/styles.xml"))
+    custom = {int(f.get("numFmtId")): f.get("formatCode", "")
+              for f in root.findall("m:numFmts/m:numFmt", _NS)}
+    dated = set()
+    for i, xf in enumerate(root.findall("m:cellXfs/m:xf", _NS)):
+        fmt = int(xf.get("numFmtId", "0"))
+        code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", custom.get(fmt, ""))
+        if fmt in _DATE_FORMAT_IDS or (fmt in custom and _DATE_CODE.search(code)):
+            dated.add(i)
+    return dated
+
+
+def _sheets(zf: zipfile.ZipFile) -> tuple[list[tuple[str, str]], bool]:
+    """(sheet name, part path) in workbook order, and whether dates count from 1904."""
+    book = ET.fromstring(zf.read("xl/workbook.xml"))
+    rels = ET.fromstring(zf.read("xl/_rels/workbook.xml.rels"))
+    targets = {r.get("Id"): r.get("Target") for r in rels.findall("p:Relationship", _NS)}
+    pr = book.find("m:workbookPr", _NS)
+    date1904 = pr is not None and pr.get("date1904") in ("1", "true")
+    out = []
+    for sheet in book.findall("m:sheets/m:sheet", _NS):
+        target = targets[sheet.get(_REL_ID)]
+        part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(
+            posixpath.join("xl", target))
+        out.append((sheet.get("name"), part))
+    return out, date1904
+
+
+def _number_text(raw: str, as_date: bool, date1904: bool) -> str:
+    value = float(raw)
+    if as_date:
+        epoch = dt.datetime(1904, 1, 1) if date1904 else dt.datetime(1899, 12, 30)
+        stamp = epoch + dt.timedelta(days=value)
+        return stamp.replace(microsecond=0).strftime("%Y-%m-%d %H:%M:%S")
+    if value.is_integer() and abs(value) < 1e15:
+        return str(int(value))
+    return repr(value)
+
+
+def _cell_text(cell, shared: list[str], dated: set[int], date1904: bool) -> str | None:
+    kind = cell.get("t", "n")
+    if kind == "inlineStr":
+        node = cell.find("m:is", _NS)
+        return _text(node) if node is not None else None
+    v = cell.find("m:v", _NS)
+    if v is None or v.text is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    if kind == "b":
+        return "TRUE" if v.text == "1" else "FALSE"
+    if kind in ("str", "e"):
+        return v.text
+    return _number_text(v.text, int(cell.get("s", "0")) in dated, date1904)
+
+
+def workbook_rows(path: str, content: bytes, wanted: set[str] | None = None
+                  ) -> Iterator[tuple[str, str, int, list[str | None]]]:
+    """Sheet rows of one workbook: ``(path, sheet, row_no, cells)``."""
+    with zipfile.ZipFile(io.BytesIO(content)) as zf:
+        shared = _shared_strings(zf)
+        dated = _date_styles(zf)
+        sheets, date1904 = _sheets(zf)
+        for name, part in sheets:
+            if wanted is not None and name not in wanted:
+                continue
+            root = ET.fromstring(zf.read(part))
+            for position, row in enumerate(root.findall("m:sheetData/m:row", _NS)):
+                row_no = int(row.get("r", position + 1)) - 1
+                cells: dict[int, str | None] = {}
+                for offset, cell in enumerate(row.findall("m:c", _NS)):
+                    ref = _CELL_REF.match(cell.get("r", ""))
+                    col = _column_index(ref.group(1)) if ref else offset
+                    cells[col] = _cell_text(cell, shared, dated, date1904)
+                width = max(cells) + 1 if cells else 0
+                yield path, name, row_no, [cells.get(i) for i in range(width)]
+
+
+def read_workbooks(spark: SparkSession, path: str, sheets: list[str] | None = None,
+                   pattern: str = "*.xlsx") -> DataFrame:
+    """Sheet rows of every workbook under ``path`` matching ``pattern``.
+
+    ``sheets`` keeps only the named sheets.  Each file is parsed on an
+    executor; the driver only plans the listing.
+    """
+    wanted = set(sheets) if sheets else None
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out: list[tuple] = []
+            for file_path, content in zip(batch["path"], batch["content"]):
+                for row in workbook_rows(file_path, bytes(content), wanted):
+                    out.append(row)
+                    if len(out) >= _ROWS_PER_BATCH:
+                        yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells"])
+                        out = []
+            if out:
+                yield pd.DataFrame(out, columns=["path", "sheet", "row_no", "cells"])
+
+    return files.mapInPandas(parse, SHEET_ROWS_SCHEMA)
