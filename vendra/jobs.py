@@ -264,7 +264,8 @@ def client_match(spark: SparkSession, root: str, period: Period = REPORT_PERIOD)
 
 def unmatched_partners(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
     plan = _plan(spark, root)
-    return RP.unmatched_partners(plan.matches(plan.paid_in(period))).select("partner")
+    return (RP.unmatched_partners(plan.matches(plan.paid_in(period))).select("partner")
+            .orderBy("partner"))
 
 
 def unmatched_partner_exposure(spark: SparkSession, root: str,
@@ -308,7 +309,7 @@ def _reportable(spark: SparkSession, root: str, period: Period) -> DataFrame:
 
 
 def seller_list(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    return RP.seller_list(_reportable(spark, root, period)).select("seller")
+    return RP.seller_list(_reportable(spark, root, period)).select("seller").orderBy("seller")
 
 
 def client_rollup(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:

@@ -35,7 +35,8 @@ def clean_seller(sheet: Column | None = None) -> Column:
     """Trimmed seller, title-cased in the wing sheet, NULL when blank."""
     sheet = F.col("sheet") if sheet is None else sheet
     trimmed = strip_or_null("seller")
-    return F.when(sheet == policy.SHEET_WING, N.wing_seller("seller")).otherwise(trimmed)
+    return F.when(sheet == policy.SHEET_WING, F.nullif(N.wing_seller("seller"), F.lit("")))\
+        .otherwise(trimmed)
 
 
 def _clean(mapped: DataFrame, source: str | Column, seller: Column, handoff: Column,

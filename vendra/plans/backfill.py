@@ -46,7 +46,7 @@ def _done_ids(spark: SparkSession, folder: str) -> set[int]:
     return {int(r.request_id) for r in spark.read.parquet(markers).select("request_id").collect()}
 
 
-def commission_backfill(spark: SparkSession, root: str, batch_size: int = 16,
+def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64,
                         stop_after_batches: int | None = None) -> DataFrame:
     """Price every valid period request; returns all results written so far.
 
