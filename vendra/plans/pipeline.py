@@ -29,7 +29,28 @@ from vendra.operators import reconcile as R
 from vendra.session import checkpoint_dir
 from vendra.plans.periods import Period, assign_months, assign_requests, assign_single
 from vendra.sources import sheets as S
-from vendra.sources.tables import Inputs
+from vendra.sources.tables import CATALOG_SHEET, Inputs, table_path
+
+
+# Merged catalogs already computed in this application, by input fingerprint.
+_MERGED_CATALOGS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
+def input_fingerprint(spark: SparkSession, path: str) -> tuple:
+    """Paths, sizes and modification times of the files under ``path``.
+
+    A listing of file metadata only; any rewrite of the input changes it.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    files = fs.listFiles(hpath, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return (spark.sparkContext.applicationId, tuple(sorted(entries)))
 
 
 class CommissionPlan:
@@ -55,19 +76,28 @@ class CommissionPlan:
         return M.with_aliases(C.cleaned_catalogs(self.mapped))
 
     @cached_property
-    def cleaned_stable(self) -> DataFrame:
-        """The cleaned catalogs written once to the checkpoint folder.
+    def _merged_catalog(self) -> tuple[DataFrame, DataFrame]:
+        """Checkpointed cleaned catalogs and the merge's kept positions.
 
-        The merge reads them in every round and the alias index reads them
-        again; checkpointing stops each of those from re-running the text
-        cleaning and keeps their plans short.
+        The merge reads the cleaned rows in every round and the alias index
+        reads them again; the checkpoint keeps each of those from re-running
+        the text cleaning.  Jobs of the same application over unchanged
+        catalog input reuse one merge.
         """
-        checkpoint_dir(self.spark)
-        return self.cleaned.checkpoint(eager=True)
+        key = input_fingerprint(self.spark, table_path(self.inputs.root, CATALOG_SHEET))
+        if key not in _MERGED_CATALOGS:
+            checkpoint_dir(self.spark)
+            stable = self.cleaned.checkpoint(eager=True)
+            _MERGED_CATALOGS[key] = (stable, M.kept_positions(stable))
+        return _MERGED_CATALOGS[key]
+
+    @property
+    def cleaned_stable(self) -> DataFrame:
+        return self._merged_catalog[0]
 
-    @cached_property
+    @property
     def kept_positions(self) -> DataFrame:
-        return M.kept_positions(self.cleaned_stable)
+        return self._merged_catalog[1]
 
     @cached_property
     def merged(self) -> DataFrame:
