@@ -18,3 +18,24 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+# Buckets a hot key is spread over by :func:`salted_join`.
+SALT_BUCKETS = 16
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
+                spread_by: str = "row_id", buckets: int = SALT_BUCKETS) -> DataFrame:
+    """Join ``big`` to ``small``, unique on ``on``, with every key spread over buckets.
+
+    Each ``big`` row takes a bucket from a hash of ``spread_by`` (a stable
+    row id); ``small`` is repeated once per bucket.  A key holding a third of
+    ``big`` is then split over ``buckets`` shuffle partitions instead of one,
+    whatever the runtime statistics say.  Each ``big`` row still meets
+    exactly one copy of its ``small`` row, so inner, left, semi and anti
+    joins keep their meaning.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_by)), F.lit(buckets)).cast("int").alias("_salt")
+    spread = big.select("*", salt)
+    copies = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
+    return spread.join(copies, [*on, "_salt"], how).drop("_salt")

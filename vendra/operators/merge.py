@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions import normalize as N
+from vendra.operators.joins import salted_join
 from vendra.session import checkpoint_dir
 
 
@@ -63,7 +64,8 @@ def kept_positions(rows: DataFrame) -> DataFrame:
     undecided = keyed.filter(~sure).select("ord", "aliases").checkpoint(eager=True)
 
     while True:
-        blocked = (_explode(undecided).join(claimed, "alias", "left_semi")
+        blocked = (salted_join(_explode(undecided), claimed, ["alias"], "left_semi",
+                               spread_by="ord")
                    .select("ord").distinct())
         undecided = undecided.join(blocked, "ord", "left_anti").checkpoint(eager=True)
         if undecided.isEmpty():
@@ -102,7 +104,7 @@ def rejects(rows: DataFrame, kept: DataFrame) -> DataFrame:
     """
     first_holder = _explode(kept).groupBy("alias").agg(F.min("ord").alias("holder"))
     dropped = rows.join(kept.select("ord"), "ord", "left_anti").filter(F.col("src_rank") > 0)
-    blocked_by = (_explode(dropped).join(first_holder, "alias")
+    blocked_by = (salted_join(_explode(dropped), first_holder, ["alias"], spread_by="ord")
                   .filter(F.col("holder") < F.col("ord"))
                   .groupBy("ord").agg(F.min(F.struct("holder", "alias")).alias("b")))
     source_of = (F.when(F.col("b.holder.src_rank") == 0, F.lit(policy.SOURCE_MAIN))

@@ -4,9 +4,10 @@ Everything that decides a rate — the alias owner, the account age at the
 period end and the partner's volume in the period — is a property of the
 (period, partner) pair, not of the invoice.  Rates, roles and notes are
 therefore computed once per pair on a small aggregated table, and joined
-back to the invoice rows in one many-to-one join.  Adaptive execution
-broadcasts that table when it is small and splits the shuffle partitions of
-a partner holding a large share of invoices when it is not.
+back to the invoice rows in one many-to-one salted join: the per-pair table
+is repeated over a fixed number of buckets and each invoice row picks one by
+its row id, so a partner holding a large share of invoices is spread over
+many tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from vendra import policy
 from vendra.functions.dates import account_age, range_label
 from vendra.functions.normalize import is_handoff
 from vendra.functions.numbers import round_cents_exact, to_money
+from vendra.operators.joins import salted_join
 
 PERIOD_KEYS = ("period_id", "period_start", "period_end")
 
@@ -132,16 +134,19 @@ def price_partners(owners: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def client_match(paid: DataFrame, owners: DataFrame) -> DataFrame:
-    """Every paid row with ``matched`` and its alias owner (NULLs when unmatched)."""
+    """Every paid row with ``matched`` and its alias owner (NULLs when unmatched).
+
+    ``paid`` must carry a stable ``row_id`` (staged paid rows do).
+    """
     owner_cols = owners.select(*PERIOD_KEYS, "partner", "matched", "source", "path", "row_no",
-                               "client", "seller")
-    return (paid.join(owner_cols.filter(F.col("matched")), [*PERIOD_KEYS, "partner"], "left")
+                               "client", "seller").filter(F.col("matched"))
+    return (salted_join(paid, owner_cols, [*PERIOD_KEYS, "partner"], "left")
             .withColumn("matched", F.coalesce("matched", F.lit(False))))
 
 
 def priced_rows(paid: DataFrame, priced: DataFrame, bands: DataFrame) -> DataFrame:
     """Paid rows of matched partners with all pricing columns (internal, wide)."""
-    rows = paid.join(priced.drop("volume"), [*PERIOD_KEYS, "partner"])
+    rows = salted_join(paid, priced.drop("volume"), [*PERIOD_KEYS, "partner"])
     rows = with_band(rows, bands)
     gross = round_cents_exact(F.col("base_amount") * F.col("rate"))
     rows = rows.withColumn("gross_amount", gross)

@@ -147,15 +147,16 @@ class CommissionPlan:
 
     # ── periods ─────────────────────────────────────────────────────────────
     def stage(self, df: DataFrame) -> DataFrame:
-        """Compute ``df`` once into the checkpoint folder.
+        """Compute paid rows once into the checkpoint folder, with a stable ``row_id``.
 
         Paid rows feed both the per-partner volume and the join back to the
         invoices; staging them keeps the register and ledger from being
         scanned and cleaned twice, and cuts the lineage a lost executor
-        would replay.
+        would replay.  The id, fixed by the checkpoint, spreads a hot
+        partner's rows over the buckets of the salted join back.
         """
         checkpoint_dir(self.spark)
-        return df.checkpoint(eager=True)
+        return df.withColumn("row_id", F.monotonically_increasing_id()).checkpoint(eager=True)
 
     def paid_in(self, period: Period) -> DataFrame:
         """Paid invoice rows of one period, with base and days late (staged).

@@ -101,7 +101,7 @@ def payment_stream_commissions(spark: SparkSession, root: str, period: Period) -
     plan = CommissionPlan(spark, root)
     in_period = latest.filter(period.contains(F.col("paid_at")))
     joined = R.invoice_payment_join(plan.valid_keys, in_period)
-    paid = R.with_amounts(assign_single(joined, period))
+    paid = plan.stage(R.with_amounts(assign_single(joined, period)))
     owners = PR.partner_owners(R.partner_volume(paid), plan.alias_index)
     priced = PR.price_partners(owners, plan.rates)
     return PR.detail_columns(PR.priced_rows(paid, priced, plan.bands))
