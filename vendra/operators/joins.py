@@ -39,3 +39,17 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     spread = big.select("*", salt)
     copies = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str, spread_by: str,
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join ``big`` to a lookup table ``small`` (unique on ``on``).
+
+    ``small`` is broadcast when it has at most ``max_rows`` rows; beyond
+    that the join is salted by ``spread_by``, so a lookup key shared by a
+    large share of ``big`` (one sheet, one month) still spreads over many
+    tasks.
+    """
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return salted_join(big, small, on, how, spread_by=spread_by)

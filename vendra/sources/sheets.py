@@ -5,8 +5,9 @@ each ``(path, sheet)`` is its header.  Rows may be shorter than the header
 (missing trailing cells) or longer (stray cells past the last header).
 
 Headers are reduced to one small row per sheet, a map from trimmed header
-to cell position.  Data rows are then bound with a broadcast of that map, so
-no shuffle groups a whole sheet into one task however large it is.
+to cell position.  Data rows are then bound with a broadcast of that map
+(or, beyond a checked number of sheets, a join salted by row number), so no
+shuffle groups a whole sheet into one task however large it is.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions.text import strip
-from vendra.operators.joins import bounded_broadcast
+from vendra.operators.joins import bounded_broadcast, lookup_join
 
 # Sheets per run are few (three per region); above this many, headers are shuffled.
 MAX_BROADCAST_SHEETS = 100_000
@@ -47,9 +48,9 @@ def _cell(header: str) -> Column:
 
 def _bind(sheet_rows: DataFrame) -> DataFrame:
     """Data rows (row_no >= 1) with their sheet's header positions attached."""
-    heads = bounded_broadcast(header_positions(sheet_rows), MAX_BROADCAST_SHEETS)
     data = sheet_rows.filter(F.col("row_no") >= 1)
-    return data.join(heads, ["path", "sheet"], "left")
+    return lookup_join(data, header_positions(sheet_rows), ["path", "sheet"], "left",
+                       spread_by="row_no", max_rows=MAX_BROADCAST_SHEETS)
 
 
 def _fallback_client_blank() -> Column:
