@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vendra import policy
-from vendra.functions.cols import ColumnOrName, as_col
-from vendra.functions.text import strip, strip_or_null, title_case_letters, upper_key, word_count
+from vendra.functions.cols import ColumnOrName
+from vendra.functions.text import strip, title_case_letters, upper_key, word_count
 
 _PLAN_IN_TEXT = r"(?U)PLAN\s+([A-D])"
 
@@ -86,7 +86,3 @@ def alias_keys(*names: ColumnOrName) -> Column:
     keys = F.array(*[upper_key(n) for n in names])
     usable = F.filter(keys, lambda k: k.isNotNull() & (k != "") & ~k.isin(*policy.ALIAS_SENTINELS))
     return F.array_sort(F.array_distinct(usable))
-
-
-def clean_text(c: ColumnOrName) -> Column:
-    return strip_or_null(as_col(c))

@@ -27,7 +27,7 @@ from vendra.operators import payments as PAY
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
 from vendra.session import checkpoint_dir
-from vendra.plans.periods import Period, assign_months, assign_requests, assign_single
+from vendra.plans.periods import Period, assign_months, assign_single
 from vendra.sources import sheets as S
 from vendra.sources.tables import CATALOG_SHEET, Inputs, table_path
 
@@ -171,10 +171,6 @@ class CommissionPlan:
     def paid_by_month(self) -> DataFrame:
         return self.stage(R.with_amounts(assign_months(self.joined)))
 
-    def paid_for_requests(self, requests: DataFrame) -> DataFrame:
-        return self.stage(R.with_amounts(assign_requests(self.joined, requests)))
-
-    # ── pricing ─────────────────────────────────────────────────────────────
     def owners(self, paid: DataFrame) -> DataFrame:
         return PR.partner_owners(R.partner_volume(paid), self.alias_index)
 

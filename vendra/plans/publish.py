@@ -101,8 +101,3 @@ def source_intake(spark: SparkSession, root: str) -> DataFrame:
     replace_table(intake, f"{folder}/current")
     return spark.read.parquet(f"{folder}/current").select(
         "folder", "source", "path", "modified_at", "size", "canonical_name", "uploads")
-
-
-def rejected_uploads(spark: SparkSession, root: str) -> DataFrame:
-    classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
-    return MF.rejected_files(classified).orderBy(F.col("path"))
