@@ -4,7 +4,7 @@ A run for one period:
 
 1. validates the main and fallback catalog sheets (any finding fails the run);
 2. stages the period's paid invoice rows once (one pass over register and
-   ledger) and the alias index once;
+   ledger, checkpointed) and writes the alias index once;
 3. prices matched rows and writes the commission detail;
 4. builds every report from the written detail: one statement and one client
    report per reportable seller, the global summary with its total row, the
@@ -63,9 +63,9 @@ class PeriodRun:
 
     @property
     def paid(self) -> DataFrame:
-        """The period's paid invoice rows (matched or not), written once."""
+        """The period's paid invoice rows (matched or not), checkpointed once."""
         if self._paid is None:
-            self._paid = self._stage(self.plan.paid_in(self.period), "paid")
+            self._paid = self.plan.paid_in(self.period)
         return self._paid
 
     @property
