@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import mixing, quality, sharding
+from vendra.llm import mixing, quality, sharding, simhash
 from vendra.llm.staging import staged
 from vendra.llm.words import word_count
 from vendra.sources.tables import read_table
@@ -39,3 +39,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     measured = staged(quality.with_measures(docs).drop("text"))
     verdicts = quality.with_verdicts(measured, staged(quality.group_limits(measured)))
     return verdicts.select("doc_id", *quality.MEASURES, "base_failed", "kept")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint of every document, and the group of near copies it belongs to."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
