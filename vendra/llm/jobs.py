@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import mixing, quality, sharding, simhash
-from vendra.llm.staging import staged
+from vendra.llm import idfiles, mixing, packing, quality, sharding, simhash
+from vendra.llm.staging import staged, staging_path
+from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
 from vendra.sources.tables import read_table
 
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
+END_ID = 1
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,18 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint of every document, and the group of near copies it belongs to."""
     return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents to files, and describe what they hold."""
+    path = staging_path(spark)
+    idfiles.write_ids(read_table(spark, folder, "documents"), path, tokenizer_path("word_bpe_49k.json"), END_ID)
+    return idfiles.read_ids(spark, path).select(
+        F.col("key").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row per piece."""
+    pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), END_ID)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length")
