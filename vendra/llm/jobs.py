@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, quality, sharding, simhash
+from vendra.llm import idfiles, mixing, packing, quality, sharding, simhash, warc
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -18,6 +18,7 @@ from vendra.sources.tables import read_table
 SHARDS = 8
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
+CAPTURED = "2025-01-01T00:00:00Z"  # the page table names no capture time
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,3 +62,10 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"), END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to web archives, and describe the records read back from them."""
+    path = staging_path(spark)
+    warc.write_pages(read_table(spark, folder, "pages"), path, CAPTURED)
+    return warc.read_records(spark, path).withColumnRenamed("id", "page_id")
