@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, quality, sharding, simhash, warc
+from vendra.llm import idfiles, mixing, packing, pivots, quality, sharding, simhash, warc
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -69,3 +69,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     path = staging_path(spark)
     warc.write_pages(read_table(spark, folder, "pages"), path, CAPTURED)
     return warc.read_records(spark, path).withColumnRenamed("id", "page_id")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between vectors with a cosine of at least 0.95, and their groups."""
+    return pivots.near_duplicates(read_table(spark, folder, "embeddings"))
