@@ -257,19 +257,33 @@ def _names(text: np.ndarray, lms: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _sort_in_memory(names: np.ndarray) -> np.ndarray:
-    """Order of the suffixes of ``names`` by their first ``CAP`` names, by doubling."""
-    ranks, reach = names, 1
+    """Order of the suffixes of ``names`` by at least their first ``CAP // 2``
+    names, each of which stands for two symbols or more.
+
+    A suffix's rank is the place of its first equal.  Each round doubles the
+    names compared, and sorts only suffixes that still have an equal.
+    """
+    size = len(names)
+    bits = int(names.max() + 1).bit_length()
+    reach = min(max(1, 62 // bits), size)
+    keys = np.zeros(size, np.int64)
+    for k in range(reach):
+        keys[:size - k] |= (names[k:] + 1) << (bits * (reach - 1 - k))
+    order = np.argsort(keys, kind="stable")
+    slots, sorted_keys, ranks = np.arange(size), keys[order], np.zeros(size, np.int64)
     while True:
-        after = np.zeros(len(ranks), np.int64)
-        after[:-reach] = ranks[reach:] + 1
-        pairs = ranks * (len(ranks) + 1) + after
-        order = np.argsort(pairs, kind="stable")
-        new = np.concatenate(([0], np.cumsum(np.diff(pairs[order]) != 0)))
-        ranks = np.empty_like(ranks)
-        ranks[order] = new
-        reach *= 2
-        if reach >= min(CAP, len(ranks)) or new[-1] == len(new) - 1:
+        first = np.concatenate(([True], np.diff(sorted_keys) != 0))
+        ranks[order[slots]] = slots[np.maximum.accumulate(np.where(first, np.arange(len(slots)), 0))]
+        tied = ~(first & np.append(first[1:], True))
+        slots = slots[tied]
+        if reach >= CAP // 2 or not len(slots):
             return order
+        some = order[slots]
+        after = np.append(ranks + 1, 0)[np.minimum(some + reach, size)]
+        keys = ranks[some] * (size + 1) + after
+        inner = np.argsort(keys, kind="stable")
+        order[slots], sorted_keys = some[inner], keys[inner]
+        reach *= 2
 
 
 def _sorted_lms(text: np.ndarray, symbols: int, memory: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, pivots, quality, sharding, simhash, warc
+from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, sharding, simhash, warc
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -74,3 +74,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links between vectors with a cosine of at least 0.95, and their groups."""
     return pivots.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur again."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select(
+        "doc_id", "n_bytes", "n_removed", F.size(F.coalesce("spans", F.array())).cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
