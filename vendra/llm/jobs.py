@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, sharding, simhash, warc
+from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, scoring, sharding, simhash, warc
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -82,3 +82,8 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.without_repeats(docs).select(
         "doc_id", "n_bytes", "n_removed", F.size(F.coalesce("spans", F.array())).cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document's words are after each other, by all other text."""
+    return scoring.scores(read_table(spark, folder, "documents"))
