@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from vendra import jobs
-from vendra.plans import backfill
+from vendra.plans import backfill, publish
 from vendra.plans.periods import Period, PeriodError
 from vendra.plans.run import NoCommissionsError, PeriodRun
 from vendra.sources.sheets import CatalogValidationError
+from vendra.sources.tables import InputTableError
 
 
 def rows(df):
@@ -54,6 +55,9 @@ def test_global_export(spark, small_data):
     assert written["summary"] == jobs.global_summary(spark, small_data).count()
     unmatched = jobs.unmatched_partners(spark, small_data).count()
     assert written.get("unmatched", 0) == unmatched
+    folder = PeriodRun(spark, small_data, jobs.REPORT_PERIOD).folder
+    names = spark.read.parquet(f"{folder}/Resumen_Global_01-01-2025_31-03-2025/unmatched").collect()
+    assert names == sorted(names) and len(names[0]) == 1
 
 
 def test_period_errors(spark, small_data):
@@ -81,21 +85,97 @@ def test_validation_failure_stops_the_run(spark, small_data, tmp_path):
         jobs.commission_run(spark, str(root))
 
 
-def test_backfill_resumes(spark, small_data):
-    partial = backfill.commission_backfill(spark, small_data, batch_size=8, stop_after_batches=2)
-    done_first = {r.request_id for r in partial.select("request_id").distinct().collect()}
-    full = backfill.commission_backfill(spark, small_data, batch_size=8)
-    assert done_first <= {r.request_id for r in full.select("request_id").distinct().collect()}
-    uninterrupted = full.groupBy("request_id", "seller").count().filter(F.col("count") > 1)
-    assert uninterrupted.count() == 0
-    rejected = backfill.rejected(spark, small_data).collect()
-    assert [r.reason for r in rejected] == ["end precedes start"]
-    # A request equals the one-period job for the same period.
-    q1 = full.filter((F.col("period_start") == dt.date(2025, 1, 1))
-                     & (F.col("period_end") == dt.date(2025, 1, 31)))
-    january = jobs.seller_summary(spark, small_data, Period(dt.date(2025, 1, 1), dt.date(2025, 1, 31)))
-    assert not diff(rows(q1.select("seller", "clients", "base", "net", "impact")),
-                    rows(january.select("seller", "clients", "base", "net", "impact")))
+def copy_inputs(source, target):
+    target.mkdir()
+    for table in ("catalog_sheet", "invoice_register", "payment_ledger", "rate_card", "collection_bands",
+                  "period_requests"):
+        shutil.copy(f"{source}/{table}.parquet", target / f"{table}.parquet")
+    return str(target)
+
+
+def test_backfill_resumes_after_a_failed_write(spark, small_data, tmp_path, monkeypatch):
+    whole = rows(backfill.commission_backfill(spark, copy_inputs(small_data, tmp_path / "whole")))
+    root = copy_inputs(small_data, tmp_path / "broken")
+    write, calls = backfill.replace_table, []
+
+    def failing(df, path, *rest):
+        calls.append(path)
+        if sum("/done/" in p for p in calls) == 2:
+            raise OSError("no space left")
+        write(df, path, *rest)
+    monkeypatch.setattr(backfill, "replace_table", failing)
+    with pytest.raises(OSError):
+        backfill.commission_backfill(spark, root, batch_size=16)
+    monkeypatch.setattr(backfill, "replace_table", write)
+    assert not diff(rows(backfill.commission_backfill(spark, root, batch_size=16)), whole)
+    assert [r.reason for r in backfill.rejected(spark, root).collect()] == ["end precedes start"]
+
+
+def test_backfill_follows_changed_inputs(spark, small_data, tmp_path):
+    root = copy_inputs(small_data, tmp_path / "inputs")
+    before = backfill.commission_backfill(spark, root).collect()
+    requests = spark.read.parquet(f"{root}/period_requests.parquet").collect()
+    january = next(r for r in requests if r.period_start == dt.date(2025, 1, 1) and r.period_end == dt.date(2025, 1, 31))
+    changed = [january.asDict() | {"period_end": dt.date(2025, 1, 20)}]
+    (tmp_path / "inputs" / "period_requests.parquet").unlink()
+    spark.createDataFrame(changed, spark.read.parquet(f"{small_data}/period_requests.parquet").schema).write.parquet(
+        f"{root}/period_requests.parquet")
+
+    def expected():
+        part = jobs.seller_summary(spark, root, Period(dt.date(2025, 1, 1), dt.date(2025, 1, 20)))
+        return rows(part.select("seller", "clients", "base", "net", "impact"))
+    after = backfill.commission_backfill(spark, root)
+    assert {r.request_id for r in before} > {r.request_id for r in after.collect()} == {january.request_id}
+    assert not diff(rows(after.select("seller", "clients", "base", "net", "impact")), expected())
+    half = spark.read.parquet(f"{small_data}/payment_ledger.parquet").where("line_id % 2 = 0")
+    (tmp_path / "inputs" / "payment_ledger.parquet").unlink()
+    half.write.parquet(f"{root}/payment_ledger.parquet")
+    again = backfill.commission_backfill(spark, root)
+    assert diff(rows(again), rows(after))
+    assert not diff(rows(again.select("seller", "clients", "base", "net", "impact")), expected())
+
+
+def test_failed_run_leaves_earlier_reports(spark, small_data, tmp_path):
+    root = copy_inputs(small_data, tmp_path / "inputs")
+    before = jobs.commission_run(spark, root).count()
+    (tmp_path / "inputs" / "payment_ledger.parquet").unlink()
+    ledger = spark.read.parquet(f"{small_data}/payment_ledger.parquet")
+    ledger.where("line_id < 0").write.parquet(f"{root}/payment_ledger.parquet")
+    with pytest.raises(InputTableError, match="payment_ledger is empty"):
+        jobs.commission_run(spark, root)
+    ledger.withColumn("status", F.lit("Borrador")).write.mode("overwrite").parquet(f"{root}/payment_ledger.parquet")
+    with pytest.raises(NoCommissionsError):
+        jobs.commission_run(spark, root)
+    folder = PeriodRun(spark, root, jobs.REPORT_PERIOD).folder
+    assert spark.read.parquet(f"{folder}/detail").count() == before > 0
+    assert [tuple(r)[:3] for r in jobs.period_kpis(spark, root).collect()] == [(0, 0, 0)]
+    ledger.drop("paid_at", "status").write.mode("overwrite").parquet(f"{root}/payment_ledger.parquet")
+    with pytest.raises(InputTableError, match="payment_ledger lacks status, paid_at"):
+        jobs.commission_run(spark, root)
+
+
+def test_intake_tells_replaced_from_created(spark, small_data):
+    jobs.source_intake(spark, small_data)
+    actions = spark.read.parquet(f"{publish.intake_folder(spark, small_data)}/actions")
+    assert not diff(rows(actions.select("folder", "canonical_name", "path", "action", "uploads")),
+                    rows(jobs.snapshot_replace(spark, small_data)))
+    with pytest.raises(publish.MissingSourceError, match="fallback, invoices, main, payments"):
+        publish.require_sources(spark, small_data, "no such folder")
+
+
+def test_stream_takes_back_an_invoice_paid_again_later(spark, small_data, tmp_path):
+    root = copy_inputs(small_data, tmp_path / "inputs")
+    (tmp_path / "inputs" / "payment_ledger.parquet").unlink()
+    ledger = spark.read.parquet(f"{small_data}/payment_ledger.parquet")
+    ledger.repartition(5).write.parquet(f"{root}/payment_ledger.parquet")
+    first = jobs.payment_stream_commissions(spark, root).collect()
+    number = first[0].invoice_no
+    late = ledger.where(F.trim("invoice_no") == number).where("status = 'Pagado'").limit(1)
+    late.withColumn("paid_at", F.lit(dt.datetime(2025, 6, 1)).cast(ledger.schema["paid_at"].dataType)).write.mode(
+        "append").parquet(f"{root}/payment_ledger.parquet")
+    second = jobs.payment_stream_commissions(spark, root)
+    assert number not in {r.invoice_no for r in second.collect()}
+    assert not diff(rows(second), rows(jobs.commission_detail(spark, root)))
 
 
 def test_streams_restart_without_double_counting(spark, small_data):

@@ -380,8 +380,7 @@ def period_kpis(spark: SparkSession, root: str, period: Period = REPORT_PERIOD)
     plan = _plan(spark, root)
     paid = plan.paid_in(period)
     summary = RP.seller_summary(RP.reportable(plan.detail(paid)))
-    return RP.period_kpis(paid, summary).select("total_invoices", "total_base",
-                                                "total_commission", "period")
+    return RP.period_kpis(paid, summary, period.start, period.end)
 
 
 def collection_aging(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:

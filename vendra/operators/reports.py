@@ -10,6 +10,8 @@ executor before any shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -217,16 +219,18 @@ def seller_statement(totals: DataFrame) -> DataFrame:
             .select(*P, "seller", "l.line_no", "l.concept", "l.text_value", "l.num_value"))
 
 
-def period_kpis(paid: DataFrame, summary: DataFrame) -> DataFrame:
-    """Paid invoice count (matched or not), total base and commission of reported sellers."""
-    counts = paid.groupBy(*P).agg(F.count(F.lit(1)).alias("total_invoices"))
-    money = summary.groupBy(*P).agg(money_sum("base").alias("total_base"),
-                                    money_sum("net").alias("total_commission"))
-    return (counts.join(money, list(P), "left").select(
-        *P, F.col("total_invoices").cast("bigint").alias("total_invoices"),
-        F.coalesce("total_base", F.lit(0).cast(MONEY)).alias("total_base"),
-        F.coalesce("total_commission", F.lit(0).cast(MONEY)).alias("total_commission"),
-        range_label("period_start", "period_end", policy.PERIOD_LABEL_SEP).alias("period")))
+def period_kpis(paid: DataFrame, summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Paid invoice count (matched or not), total base and commission of reported sellers.
+
+    Always one row; a period without payments has zeros."""
+    none = F.lit(0).cast(MONEY)
+    rows = paid.select(F.lit(1).alias("n"), none.alias("base"), none.alias("net")).unionByName(
+        summary.select(F.lit(0).alias("n"), "base", "net"))
+    return rows.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_invoices"),
+        F.coalesce(money_sum("base"), none).alias("total_base"),
+        F.coalesce(money_sum("net"), none).alias("total_commission")).select(
+        "*", range_label(F.lit(start), F.lit(end), policy.PERIOD_LABEL_SEP).alias("period"))
 
 
 def collection_aging(rep: DataFrame) -> DataFrame:

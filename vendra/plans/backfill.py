@@ -8,15 +8,19 @@ priced in batches — every batch is one Spark job over all its requests,
 tagging rows with each request that contains their payment.
 
 Each batch writes one partition per request (dynamic partition overwrite,
-committed with the job) and then a marker naming its requests.  A restart
-skips requests with a marker; a batch that stopped between the two writes
-is priced again and its partitions are replaced, never duplicated.
+committed with the job) and then a marker naming its requests and their
+bounds.  A restart skips requests with a marker; a batch that stopped between
+the two writes is priced again and its partitions are replaced, never
+duplicated.  Results belong to one state of the input files: once any of these
+changes, every request is priced anew in a folder of its own.
 Requests whose end precedes their start are written to ``rejected``.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +30,15 @@ from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
 from vendra.plans.outputs import output_space, replace_partitions, replace_table
 from vendra.plans.periods import assign_requests, rejected_requests, valid_requests
-from vendra.plans.pipeline import CommissionPlan
+from vendra.plans.pipeline import CommissionPlan, input_fingerprint
 from vendra.session import list_dirs, path_exists
+from vendra.sources.tables import (CATALOG_SHEET, COLLECTION_BANDS, INVOICE_REGISTER, PAYMENT_LEDGER,
+                                   RATE_CARD, table_path)
 
 log = logging.getLogger(__name__)
 
+PRICED_TABLES = (CATALOG_SHEET, INVOICE_REGISTER, PAYMENT_LEDGER, RATE_CARD, COLLECTION_BANDS)
+REQUEST = ("request_id", "period_start", "period_end")
 RESULT_COLUMNS = ("request_id", "period_start", "period_end", "seller", "clients", "base", "net",
                   "impact", "effective_rate", "file_name")
 
@@ -39,34 +47,32 @@ def backfill_folder(spark: SparkSession, root: str) -> str:
     return f"{output_space(spark, root)}/backfill"
 
 
-def _done_ids(spark: SparkSession, folder: str) -> set[int]:
+def _state_folder(spark: SparkSession, root: str) -> str:
+    """Where results for the present input files lie."""
+    # The first part of a fingerprint names the application; a restart must find its results.
+    files = [input_fingerprint(spark, table_path(root, name))[1] for name in PRICED_TABLES]
+    return f"{backfill_folder(spark, root)}/{hashlib.sha1(repr(files).encode()).hexdigest()[:16]}"
+
+
+def _done(spark: SparkSession, folder: str) -> set[tuple]:
     markers = f"{folder}/done"
     if not list_dirs(spark, markers):
         return set()
-    return {int(r.request_id) for r in spark.read.parquet(markers).select("request_id").collect()}
-
+    return {tuple(r) for r in spark.read.parquet(markers).select(*REQUEST).collect()}
 
-def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64,
-                        stop_after_batches: int | None = None) -> DataFrame:
-    """Price every valid period request; returns all results written so far.
 
-    ``stop_after_batches`` ends the run early (as a stop would), leaving the
-    remaining requests for the next call.
-    """
+def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64) -> DataFrame:
+    """Price every valid period request that has no result for the present inputs."""
     plan = CommissionPlan(spark, root)
-    folder = backfill_folder(spark, root)
+    folder = _state_folder(spark, root)
     requests = plan.inputs.period_requests().select("request_id", "period_start", "period_end")
 
-    replace_table(rejected_requests(requests), f"{folder}/rejected")
+    replace_table(rejected_requests(requests), f"{backfill_folder(spark, root)}/rejected")
 
-    done = _done_ids(spark, folder)
+    done = _done(spark, folder)
     # The request table is a short list of periods; its ids steer the batches.
-    pending = sorted(int(r.request_id) for r in
-                     valid_requests(requests).select("request_id").collect()
-                     if int(r.request_id) not in done)
+    pending = sorted({tuple(r) for r in valid_requests(requests).select(*REQUEST).collect()} - done)
     batches = [pending[i:i + batch_size] for i in range(0, len(pending), batch_size)]
-    if stop_after_batches is not None:
-        batches = batches[:stop_after_batches]
 
     if batches:
         stage = f"{folder}/_stage"
@@ -74,7 +80,8 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64,
         replace_table(plan.alias_index, f"{stage}/alias_index")
         joined = spark.read.parquet(f"{stage}/joined")
         index = spark.read.parquet(f"{stage}/alias_index")
-        for number, ids in enumerate(batches):
+        for number, some in enumerate(batches):
+            ids = [request[0] for request in some]
             batch = requests.filter(F.col("request_id").isin(ids))
             paid = plan.stage(R.with_amounts(assign_requests(joined, batch)))
             owners = PR.partner_owners(R.partner_volume(paid), index)
@@ -84,16 +91,17 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64,
                        .withColumnRenamed("period_id", "request_id")
                        .select(*RESULT_COLUMNS))
             replace_partitions(summary, f"{folder}/results", ("request_id",))
-            marker = spark.createDataFrame([(i,) for i in ids], "request_id bigint")
-            replace_table(marker, f"{folder}/done/batch={min(ids)}")
+            marker = spark.createDataFrame(some, "request_id bigint, period_start date, period_end date")
+            replace_table(marker, f"{folder}/done/batch={uuid.uuid4().hex}")
             log.info("backfill batch %d: requests %s", number, ids)
 
     results = f"{folder}/results"
     if not path_exists(spark, results):
         return spark.createDataFrame([], _result_schema())
     written = spark.read.parquet(results)
-    return written.withColumn("request_id", F.col("request_id").cast("bigint")).select(
-        *RESULT_COLUMNS)
+    # A request that was withdrawn, or whose dates have changed since, gives no rows.
+    return written.withColumn("request_id", F.col("request_id").cast("bigint")).join(
+        requests, list(REQUEST), "left_semi").select(*RESULT_COLUMNS)
 
 
 def _result_schema() -> str:

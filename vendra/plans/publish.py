@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vendra import policy
 from vendra.operators import catalog as C
 from vendra.operators import invoices as I
 from vendra.plans.outputs import output_space, replace_table
@@ -29,8 +30,8 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
     catalog and the alias index each replace their earlier version whole.
     """
     plan = CommissionPlan(spark, root)
-    S.require_valid_sheets(plan.sheet_rows)
     folder = catalog_folder(spark, root)
+    S.require_valid_sheets(plan.sheet_rows, f"{folder}/findings")
     cleaned_cols = [*C.CATALOG_COLUMNS, "aliases"]
     replace_table(plan.cleaned.select(*cleaned_cols).orderBy("source", "path", "row_no"),
                   f"{folder}/cleaned")
@@ -64,9 +65,22 @@ def _report_missing(spark: SparkSession, classified: DataFrame, folder: str,
                     accepted_only: bool) -> None:
     path = f"{folder}/missing_sources"
     replace_table(MF.missing_sources(classified, accepted_only=accepted_only), path)
-    missing = spark.read.parquet(path)
-    for row in missing.limit(20).collect():
-        log.warning("folder %s has no %s source file", row.folder, row.source)
+    missing = spark.read.parquet(path).count()
+    if missing:
+        log.warning("%d source files are missing; see %s", missing, path)
+
+
+class MissingSourceError(ValueError):
+    """An upload folder lacks one of the source files a run reads."""
+
+
+def require_sources(spark: SparkSession, root: str, folder: str) -> None:
+    """Raise :class:`MissingSourceError` if ``folder`` lacks an accepted source file."""
+    classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
+    present = {r.source for r in MF.source_intake(classified).where(F.col("folder") == folder).select("source").collect()}
+    missing = sorted({source for _, source in policy.SOURCE_PREFIXES} - present)
+    if missing:
+        raise MissingSourceError(f"folder {folder} has no {', '.join(missing)} source file")
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -89,13 +103,15 @@ def source_intake(spark: SparkSession, root: str) -> DataFrame:
     """Accept recognised uploads within the size limit and publish the newest per source.
 
     Unrecognised, nested and oversize files are written to ``rejected``;
-    accepted uploads update the snapshot store; folders lacking a source
-    are reported.
+    accepted uploads update the snapshot store, and ``actions`` tells which
+    snapshots they created or replaced; folders lacking a source are reported.
     """
     classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
     folder = intake_folder(spark, root)
     replace_table(MF.rejected_files(classified), f"{folder}/rejected")
-    MF.write_snapshots(MF.snapshot_actions(classified), f"{folder}/snapshots")
+    actions = MF.snapshot_actions(classified)
+    MF.write_snapshots(actions, f"{folder}/snapshots")
+    replace_table(actions, f"{folder}/actions")
     _report_missing(spark, classified, folder, accepted_only=True)
     intake = MF.source_intake(classified)
     replace_table(intake, f"{folder}/current")

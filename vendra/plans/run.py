@@ -28,7 +28,9 @@ from vendra.operators import reports as RP
 from vendra.plans.outputs import output_space, replace_table
 from vendra.plans.periods import Period
 from vendra.plans.pipeline import CommissionPlan
+from vendra.session import path_exists
 from vendra.sources import sheets as S
+from vendra.sources.tables import require_tables
 
 log = logging.getLogger(__name__)
 
@@ -51,7 +53,8 @@ class PeriodRun:
         self.plan = CommissionPlan(spark, root)
         self.folder = period_folder(spark, root, period)
         if validate:
-            S.require_valid_sheets(self.plan.sheet_rows)
+            require_tables(spark, root)
+            S.require_valid_sheets(self.plan.sheet_rows, f"{output_space(spark, root)}/catalog/findings")
         self._paid = None
         self._detail = None
         self._index = None
@@ -86,14 +89,13 @@ class PeriodRun:
         if self._detail is None:
             priced = PR.price_partners(self._owners(), self.plan.rates)
             rows = PR.priced_rows(self.paid, priced, self.plan.bands)
-            path = f"{self.folder}/detail"
-            replace_table(PR.detail_columns(rows, keep_period=True), path)
-            detail = self.spark.read.parquet(path)
-            if detail.isEmpty():
+            if rows.isEmpty():  # before anything of an earlier run is replaced
                 raise NoCommissionsError(
                     f"no paid invoice between {self.period.start} and {self.period.end} "
                     "matches a catalog client")
-            self._detail = detail
+            path = f"{self.folder}/detail"
+            replace_table(PR.detail_columns(rows, keep_period=True), path)
+            self._detail = self.spark.read.parquet(path)
         return self._detail
 
     @property
@@ -115,10 +117,12 @@ class PeriodRun:
         statements, clients = self.seller_outputs()
         st_path = f"{self.folder}/statements"
         cl_path = f"{self.folder}/clients"
-        replace_table(statements.repartition("report").sortWithinPartitions("report", "line_no"),
-                      st_path, ("report",))
-        replace_table(clients.repartition("report").sortWithinPartitions("report", "position"),
-                      cl_path, ("report",))
+        # Sellers may share a file name, and one may have very many lines: files are
+        # ranges of a seller's lines, in order, in a folder of that seller.
+        for lines, path, order in ((statements, st_path, "line_no"), (clients, cl_path, "position")):
+            keys = ["report", "_seller", order]
+            replace_table(lines.withColumn("_seller", F.sha1("seller")).repartitionByRange(*keys)
+                          .sortWithinPartitions(*keys), path, ("report", "_seller"))
         written = []
         for kind, path in (("statement", st_path), ("clients", cl_path)):
             df = self.spark.read.parquet(path)
@@ -139,31 +143,25 @@ class PeriodRun:
 
     def write_global_report(self) -> DataFrame:
         """Write the global summary and, when not empty, the unmatched partners."""
-        name = f"{policy.GLOBAL_REPORT_STEM}_{self.period.file_dates}{policy.REPORT_SUFFIX}"
-        summary = self.global_rows().select(
-            F.lit("summary").alias("kind"), "position", "seller", "clients", "base", "net",
-            "impact", "effective_rate", "file_name", F.lit(None).cast("string").alias("partner"))
-        unmatched = self.unmatched()
-        parts = summary
-        if not unmatched.isEmpty():
-            # Partner names order the list; no single task numbers an unbounded list.
-            parts = parts.unionByName(unmatched.select(
-                F.lit("unmatched").alias("kind"), F.lit(None).cast("int").alias("position"),
-                F.lit(None).cast("string").alias("seller"), F.lit(None).cast("bigint").alias("clients"),
-                F.lit(None).cast("decimal(18,2)").alias("base"),
-                F.lit(None).cast("decimal(18,2)").alias("net"),
-                F.lit(None).cast("decimal(18,2)").alias("impact"),
-                F.lit(None).cast("double").alias("effective_rate"),
-                F.lit(None).cast("string").alias("file_name"), "partner"))
-        path = f"{self.folder}/global"
-        replace_table(parts.sortWithinPartitions("kind", "position", "partner"), path, ("kind",))
-        written = self.spark.read.parquet(path)
-        return (written.groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
-                .select(F.lit(name).alias("file_name"), "kind",
-                        F.col("rows").cast("bigint").alias("rows")))
+        name = f"{policy.GLOBAL_REPORT_STEM}_{self.period.file_dates}"
+        path = f"{self.folder}/{name}"
+        replace_table(self.global_rows().select(
+            "position", "seller", "clients", "base", "net", "impact", "effective_rate", "file_name")
+            .repartitionByRange("position").sortWithinPartitions("position"), f"{path}/summary")
+        written = ["summary"]
+        unmatched = self.unmatched().select("partner")
+        some = not unmatched.isEmpty()
+        if some or path_exists(self.spark, f"{path}/unmatched"):  # an earlier list must not stay
+            replace_table(unmatched.repartitionByRange("partner").sortWithinPartitions("partner"), f"{path}/unmatched")
+        if some:
+            written.append("unmatched")
+        counts = [self.spark.read.parquet(f"{path}/{kind}").agg(F.count("*").alias("rows")).select(
+            F.lit(f"{name}{policy.REPORT_SUFFIX}").alias("file_name"), F.lit(kind).alias("kind"), "rows")
+            for kind in written]
+        return counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
 
     def write_kpis(self) -> DataFrame:
-        kpis = RP.period_kpis(self.paid, RP.seller_summary(self.reportable))
+        kpis = RP.period_kpis(self.paid, RP.seller_summary(self.reportable), self.period.start, self.period.end)
         path = f"{self.folder}/kpis"
         replace_table(kpis, path)
         return self.spark.read.parquet(path)

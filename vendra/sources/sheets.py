@@ -140,10 +140,9 @@ class CatalogValidationError(ValueError):
     """A main or fallback catalog sheet is empty or lacks required headers."""
 
 
-def require_valid_sheets(sheet_rows: DataFrame, max_listed: int = 20) -> None:
-    """Raise :class:`CatalogValidationError` listing findings, if there are any."""
-    found = schema_findings(sheet_rows).limit(max_listed).collect()
+def require_valid_sheets(sheet_rows: DataFrame, report: str) -> None:
+    """Write all findings to the table ``report``; raise if there are any."""
+    schema_findings(sheet_rows).write.mode("overwrite").parquet(report)
+    found = sheet_rows.sparkSession.read.parquet(report).count()
     if found:
-        listed = "; ".join(f"{r.path} [{r.sheet}]: {r.problem}"
-                           + (f" {r.column}" if r.column else "") for r in found)
-        raise CatalogValidationError(f"catalog sheets failed validation: {listed}")
+        raise CatalogValidationError(f"catalog sheets failed validation: {found} findings, listed in {report}")

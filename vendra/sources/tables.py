@@ -26,6 +26,32 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+#: Columns without which a run cannot start.
+REQUIRED_COLUMNS = {
+    INVOICE_REGISTER: ("invoice_no", "partner", "invoiced_at", "due_at", "status", "cfdi_status",
+                       "sat_status", "total"),
+    PAYMENT_LEDGER: ("invoice_no", "status", "paid_at"),
+}
+
+
+class InputTableError(ValueError):
+    """The invoice register or payment ledger is empty or lacks columns."""
+
+
+def require_tables(spark: SparkSession, root: str) -> None:
+    """Raise :class:`InputTableError` naming every empty table and missing column."""
+    problems = []
+    for name, columns in REQUIRED_COLUMNS.items():
+        table = read_table(spark, root, name)
+        missing = [c for c in columns if c not in table.columns]
+        if missing:
+            problems.append(f"{name} lacks {', '.join(missing)}")
+        elif table.isEmpty():
+            problems.append(f"{name} is empty")
+    if problems:
+        raise InputTableError("; ".join(problems))
+
+
 class Inputs:
     """Lazy handles on the input tables below one folder."""
 

@@ -32,8 +32,6 @@ from vendra.plans.pipeline import CommissionPlan
 from vendra.session import path_exists
 from vendra.sources.tables import PAYMENT_LEDGER, read_table, table_path
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 LATE_POSTING_DAYS = 30
 
 
@@ -47,23 +45,13 @@ def stream_source_path(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def ledger_stream(spark: SparkSession, root: str, files_per_batch: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, root: str) -> DataFrame:
     """The payment ledger table read as a file stream."""
     schema = read_table(spark, root, PAYMENT_LEDGER).schema
     return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
             .parquet(stream_source_path(table_path(root, PAYMENT_LEDGER))))
 
 
-def _use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large per-key state off the JVM heap (only before a query first starts)."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    try:
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-    except Exception:
-        pass
-
-
 def _run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -72,7 +60,6 @@ def _run_to_end(query) -> None:
 
 def stream_latest_payments(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Consume all available ledger lines; return the latest payment per invoice."""
-    _use_rocksdb_state(spark)
     paid = PAY.paid_filter(ledger_stream(spark, root))
     latest = (paid.filter(F.col("invoice_no").isNotNull())
               .groupBy("invoice_no").agg(F.max("paid_at").alias("paid_at")))
