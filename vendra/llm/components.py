@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from vendra.llm.staging import staged
 
+LINKS_PER_TASK = 250_000
+
 
 def _to_smallest(links: DataFrame, at: str, other: str) -> DataFrame:
     """Link every ``other`` to the smallest node around its ``at``.
@@ -43,6 +45,7 @@ def components(links: DataFrame) -> DataFrame:
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == mark or not state[0]:
             break
-        mark, links = state, staged(_round(links))
+        # As many partitions as the links need; a single one needs no shuffle.
+        mark, links = state, staged(_round(links.coalesce(-(-state[0] // LINKS_PER_TASK))))
     return links.select(F.col("a").alias("id"), F.col("b").alias("component")).unionAll(
         links.select(F.col("b").alias("id"), F.col("b").alias("component"))).distinct()

@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendra.llm.staging import staged
 from vendra.llm.words import WHITE_SPACE, words
 
 SYMBOLS = "#*$%&|<>"
@@ -126,19 +127,20 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
     levels = rows.rollup(*ids).agg(
         F.grouping_id().alias("_level"), F.count("*").alias("_n"),
         *(F.percentile_approx(f.name, [0.25, 0.75], 1000).alias(f.name) for f in FENCES))
-    limits = levels.select(*ids, "_level", "_n", *(
-        c for f in FENCES for c in _limits(f)))
+    limits = staged(levels.select(*ids, "_level", "_n", *(c for f in FENCES for c in _limits(f))))
     columns = [f"{f.name}_{side}" for f in FENCES for side in ("low", "high")]
-    own = limits.where("_level = 0")
-    for depth in range(len(ids) - 1, -1, -1):
+    own, small = limits.where("_level = 0").drop("_level"), F.col("_n") < least_rows
+    for depth in range(len(ids) - 1, 0, -1):
         wider = limits.where(F.col("_level") == 2 ** (len(ids) - depth) - 1).select(
             *(F.col(i).alias(f"w{i}") for i in ids[:depth]), F.col("_n").alias("_wn"),
             *(F.col(c).alias(f"w_{c}") for c in columns))
-        match = reduce(lambda a, b: a & b, (F.col(i) == F.col(f"w{i}") for i in ids[:depth]), F.lit(True))
-        small = F.col("_n") < least_rows
+        match = reduce(lambda a, b: a & b, (F.col(i) == F.col(f"w{i}") for i in ids[:depth]))
         own = own.join(wider, match).select(
             *ids, F.when(small, F.col("_wn")).otherwise(F.col("_n")).alias("_n"),
             *(F.when(small, F.col(f"w_{c}")).otherwise(F.col(c)).alias(c) for c in columns))
+    table = limits.where(F.col("_level") == 2 ** len(ids) - 1).first()
+    if table:
+        own = own.select(*ids, "_n", *(F.when(small, F.lit(table[c])).otherwise(F.col(c)).alias(c) for c in columns))
     return own.drop("_n")
 
 
