@@ -166,10 +166,11 @@ def test_close_prints_connect_a_large_group(spark):
     assert set(group.values()) == {0, (1 << 62) - 1}
 
 
-def test_repeats_are_removed(docs, texts, empty):
+@pytest.mark.parametrize("most_runs", [repeats.MOST_RUNS, 1])
+def test_repeats_are_removed(docs, texts, empty, most_runs):
     length = 100
     starts = Counter(t[i:i + length] for r in docs.collect() for t in [(r.text or "").encode()] for i in range(len(t) - length + 1))
-    rows = repeats.without_repeats(docs, length).collect()
+    rows = repeats.without_repeats(docs, length, most_runs=most_runs).collect()
     assert len(rows) == docs.count() and any(r.n_removed for r in rows)
     for row in rows:
         text = texts[row.doc_id].encode()

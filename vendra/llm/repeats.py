@@ -6,7 +6,9 @@ windows, one for each anchor, and equal windows are in runs of equal anchors.
 Runs that occur twice as a whole are repeated throughout, whatever their number.
 Where runs agree in their anchor but not as a whole, one copy of each different
 run goes to the shard of its anchor.  There, external induced sorting of all
-suffixes finds the windows that occur again.
+suffixes finds the windows that occur again.  A passage that very many documents
+hold in different surroundings would fill one shard; the windows around its
+anchors are counted by hash instead.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vendra.llm.anchors import window_runs
@@ -24,6 +26,7 @@ from vendra.llm.staging import staged
 
 SHARD_BYTES = 1 << 23
 ROWS = 1 << 18
+MOST_RUNS = 256
 SEPARATOR = b"\xff"  # never part of UTF-8
 RUN = "key long, text_hash long, first long, last long, anchor long, content long"
 
@@ -56,16 +59,30 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _cut_out(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
-    """Add the bytes that each run's windows cover."""
-    lists = runs.groupBy("key", "text_hash").agg(F.collect_list(F.struct("first", "last", "anchor")).alias("runs"))
+    """Add the bytes that each run's windows cover.  The runs of a repeated row
+    come once per row, which is harmless: its windows do occur again."""
+    lists = runs.groupBy("key", "text_hash").agg(F.collect_list(F.struct("first", "last", "anchor", "heavy")).alias("runs"))
     joined = texts.select("_key", "_hash", F.col("_text").cast("binary").alias("bytes")).join(
-        lists, F.col("_key").eqNullSafe(F.col("key")) & (F.col("_hash") == F.col("text_hash"))).dropDuplicates(["_key", "_hash"])
+        lists, F.col("_key").eqNullSafe(F.col("key")) & (F.col("_hash") == F.col("text_hash")))
     part = F.col("run")
     return joined.select("key", "text_hash", "bytes", F.explode("runs").alias("run")).select(
-        "key", "text_hash", part["first"].alias("first"), part["anchor"].alias("anchor"),
+        "key", "text_hash", part["first"].alias("first"), part["anchor"].alias("anchor"), part["heavy"].alias("heavy"),
         F.substring("bytes", (part["first"] + 1).cast("int"), (part["last"] - part["first"] + length).cast("int")).alias("bytes"))
 
 
+def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
+    """Repeated windows of anchors with too many different runs for one task: a
+    row per window, counted by hash before any shuffle."""
+    windows = pieces.select("key", "text_hash", "first", "anchor", "bytes", F.explode(
+        F.sequence(F.lit(0), F.octet_length("bytes") - length)).alias("at")).select(
+        "key", "text_hash", (F.col("first") + F.col("at")).alias("low"), "anchor",
+        F.xxhash64(F.substring(F.col("bytes"), F.col("at") + 1, F.lit(length))).alias("window"))
+    windows = staged(windows)
+    again = windows.groupBy("anchor", "window").count().where("count > 1").drop("count")
+    return windows.join(again, ["anchor", "window"], "left_semi").select(
+        "key", "text_hash", "low", (F.col("low") + length).alias("high"))
+
+
 def _sort_shards(pieces: DataFrame, length: int) -> DataFrame:
     """Stretches of repeated windows.  Whole anchors are sorted together, as many
     at a time as fill a shard's text; a larger one is sorted with the help of files."""
@@ -103,25 +120,30 @@ def _sort_shards(pieces: DataFrame, length: int) -> DataFrame:
     return pieces.mapInArrow(read, "key long, text_hash long, low long, high long")
 
 
-def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
-    """Byte ranges (``low`` to before ``high``) of repeated stretches, which may overlap."""
-    runs = _runs(texts, length)
-    same_anchor = Window.partitionBy("anchor")
-    same_run = Window.partitionBy("anchor", "content")
-    runs = runs.repartition("anchor").select("*", F.count("*").over(same_run).alias("copies"),
-                                             F.count("*").over(same_anchor).alias("all"),
-                                             F.row_number().over(same_run.orderBy("text_hash", "key", "first")).alias("copy"))
-    shared = runs.where("all > 1").withColumn("mixed", F.min("copies").over(same_anchor) < F.col("all"))
-    shared = staged(shared.drop("all"))
-    whole = shared.where("copies > 1").select("key", "text_hash", F.col("first").alias("low"), (F.col("last") + length).alias("high"))
-    single = shared.groupBy("anchor").agg(F.min("copies").alias("least")).where("least = 1").select("anchor")
-    unsettled = shared.where("copy = 1 AND mixed").join(single, "anchor", "left_semi")
-    pieces = _cut_out(texts, unsettled, length)
-    parts = _sort_shards(pieces.repartition("anchor").sortWithinPartitions("anchor"), length)
-    return whole.unionAll(parts)
-
-
-def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text") -> DataFrame:
+def repeated_spans(texts: DataFrame, length: int, most_runs: int = MOST_RUNS) -> DataFrame:
+    """Byte ranges (``low`` to before ``high``) of repeated stretches, which may overlap.
+
+    An anchor with more than ``most_runs`` different runs is not sorted in one
+    task; its windows are counted one by one, with the same result.
+    """
+    runs = staged(_runs(texts, length))
+    common = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    shared = staged(runs.join(common, "anchor", "left_semi"))
+    alike = staged(shared.groupBy("anchor", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("text_hash", "key", "first", "last")).alias("one")))
+    whole = shared.join(alike.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
+        "key", "text_hash", F.col("first").alias("low"), (F.col("last") + length).alias("high"))
+    # Where all runs of an anchor occur twice as a whole, nothing is left to find.
+    unsettled = alike.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least")).where(
+        "runs > 1 AND least = 1").select("anchor", (F.col("runs") > most_runs).alias("heavy"))
+    pieces = staged(_cut_out(texts, alike.join(unsettled, "anchor").select("one.*", "anchor", "heavy"), length))
+    light = pieces.where("NOT heavy").drop("heavy")
+    sorted_parts = _sort_shards(light.repartition("anchor").sortWithinPartitions("anchor"), length)
+    return whole.unionAll(sorted_parts).unionAll(_count_windows(pieces.where("heavy"), length))
+
+
+def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text",
+                    most_runs: int = MOST_RUNS) -> DataFrame:
     """Documents without the bytes covered by a repeated stretch of ``length`` bytes.
 
     Returns the columns of ``docs`` with ``text`` replaced by ``kept`` (binary: a
@@ -129,10 +151,11 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     (the removed byte ranges, joined where they touch).  Repeats count within a
     document and between documents, never across their border, and are judged on
     the texts as given.  Null texts are empty.  Rows that are equal in key and
-    text are copies of each other like any others.
+    text are copies of each other like any others.  ``most_runs`` bounds what one
+    task sorts for an anchor and does not change the result.
     """
     texts = _keyed(docs, key, text)
-    spans = repeated_spans(texts, length).groupBy("key", "text_hash").agg(
+    spans = repeated_spans(texts, length, most_runs).groupBy("key", "text_hash").agg(
         F.sort_array(F.collect_list(F.struct("low", "high"))).alias("found"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
