@@ -26,7 +26,7 @@ from vendra.llm.staging import staged
 
 SHARD_BYTES = 1 << 23
 ROWS = 1 << 18
-MOST_RUNS = 256
+MOST_RUNS = SHARD_BYTES // 512  # runs of an anchor that fill a shard's text
 SEPARATOR = b"\xff"  # never part of UTF-8
 RUN = "key long, text_hash long, first long, last long, anchor long, content long"
 
@@ -127,15 +127,16 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = MOST_RUNS) ->
     task; its windows are counted one by one, with the same result.
     """
     runs = staged(_runs(texts, length))
-    common = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Stored first, so that the join is free to split a very common anchor.
+    common = staged(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
     shared = staged(runs.join(common, "anchor", "left_semi"))
     alike = staged(shared.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(F.struct("text_hash", "key", "first", "last")).alias("one")))
     whole = shared.join(alike.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select(
         "key", "text_hash", F.col("first").alias("low"), (F.col("last") + length).alias("high"))
     # Where all runs of an anchor occur twice as a whole, nothing is left to find.
-    unsettled = alike.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least")).where(
-        "runs > 1 AND least = 1").select("anchor", (F.col("runs") > most_runs).alias("heavy"))
+    unsettled = staged(alike.groupBy("anchor").agg(F.count("*").alias("runs"), F.min("copies").alias("least")).where(
+        "runs > 1 AND least = 1").select("anchor", (F.col("runs") > most_runs).alias("heavy")))
     pieces = staged(_cut_out(texts, alike.join(unsettled, "anchor").select("one.*", "anchor", "heavy"), length))
     light = pieces.where("NOT heavy").drop("heavy")
     sorted_parts = _sort_shards(light.repartition("anchor").sortWithinPartitions("anchor"), length)
