@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from vendra.llm import idfiles, mixing, packing, quality, repeats, scoring, sharding, simhash
+from vendra.llm import anchors, idfiles, mixing, packing, quality, repeats, scoring, sharding, simhash
 from vendra.llm.staging import staged, staging_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -264,6 +264,13 @@ def test_best_cuts_cost_least():
         assert cost == pytest.approx(best[int(points[-1])])
 
 
+def test_long_texts_keep_their_anchors(texts):
+    text = max(texts.values(), key=len).encode()
+    whole, parts = ({int(w): int(a) for first, last, a in zip(*anchors.window_runs(text, 100, most)[:3])
+                     for w in range(first, last + 1)} for most in (1 << 20, 700))
+    assert whole == parts and len(whole) == len(text) - 99
+
+
 def test_kept_digest_is_of_whole_text(docs, texts):
     row = next(r for r in repeats.without_repeats(docs, 200).collect() if r.doc_id == 3)
     assert hashlib.sha256(bytes(row.kept)).digest() == hashlib.sha256(texts[3].encode()).digest()

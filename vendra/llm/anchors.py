@@ -40,13 +40,19 @@ def _sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:size], ahead[width - 1:width - 1 + size])
 
 
-def window_runs(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def window_runs(text: bytes, length: int, most: int = 1 << 20) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of the windows of ``length`` bytes that share an anchor.
 
     Returns, per run, the first and last window's start, the hash of the anchor's
     gram, and a hash of all bytes that the run's windows cover together with the
     anchor's place in them.  Texts shorter than ``length`` have no windows.
+    Long texts are read ``most`` windows at a time, which may cut a run in two.
     """
+    if len(text) - length >= most:
+        parts = [(low, window_runs(text[low:low + most + length - 1], length, most))
+                 for low in range(0, len(text) - length + 1, most)]
+        first, last = (np.concatenate([low + part[i] for low, part in parts]) for i in (0, 1))
+        return first, last, *(np.concatenate([part[i] for _, part in parts]) for i in (2, 3))
     if len(text) < length:
         none = np.zeros(0, np.int64)
         return none, none, none, none

@@ -24,9 +24,9 @@ from vendra.llm.anchors import window_runs
 from vendra.llm.induced import repeated_starts
 from vendra.llm.staging import staged
 
-SHARD_BYTES = 1 << 23
+SHARD_BYTES = 1 << 21
 ROWS = 1 << 18
-MOST_RUNS = SHARD_BYTES // 512  # runs of an anchor that fill a shard's text
+MOST_RUNS = 1 << 14  # about 5 MB of text
 SEPARATOR = b"\xff"  # never part of UTF-8
 RUN = "key long, text_hash long, first long, last long, anchor long, content long"
 
