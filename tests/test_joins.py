@@ -25,16 +25,15 @@ def test_salted_join_matches_plain_join(spark):
         assert not diff(rows(J.salted_join(big, small, ["k"], how)), rows(big.join(small, ["k"], how)))
 
 
-def test_lookup_join_beyond_the_check(spark):
-    big = spark.range(0, 1000).select(F.col("id").alias("row_id"), (F.col("id") % 3).alias("k"))
-    small = spark.createDataFrame([(0, "a"), (1, "b")], "k long, name string")
-    broadcast = J.lookup_join(big, small, ["k"], "left", spread_by="row_id")
-    salted = J.lookup_join(big, small, ["k"], "left", spread_by="row_id", max_rows=0)
-    assert not diff(rows(broadcast), rows(salted))
-
-
-def test_sheet_binding_beyond_the_check(spark, small_data, monkeypatch):
+def test_sheet_binding_with_and_without_broadcast(spark, small_data):
     sheet_rows = spark.read.parquet(f"{small_data}/catalog_sheet.parquet")
     expected = rows(S.column_mapping(sheet_rows))
-    monkeypatch.setattr(S, "MAX_BROADCAST_SHEETS", 0)
-    assert not diff(rows(S.column_mapping(sheet_rows)), expected)
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {name: spark.conf.get(name, None) for name in names}
+    try:
+        for name in names:
+            spark.conf.set(name, "-1")
+        assert not diff(rows(S.column_mapping(sheet_rows)), expected)
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)

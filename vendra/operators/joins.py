@@ -1,25 +1,10 @@
-"""Join helpers that keep a broadcast behind a size check."""
+"""Joins on keys that may hold a large share of all rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows above which a lookup side is shuffled instead of broadcast.
-DEFAULT_BROADCAST_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is returned
-    unchanged, so the planner shuffles it (and adaptive execution may still
-    broadcast it once its real size is known).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 # Buckets a hot key is spread over by :func:`salted_join`.
 SALT_BUCKETS = 16
 
@@ -39,17 +24,3 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], how: str = "inn
     spread = big.select("*", salt)
     copies = small.select("*", F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("_salt"))
     return spread.join(copies, [*on, "_salt"], how).drop("_salt")
-
-
-def lookup_join(big: DataFrame, small: DataFrame, on: list[str], how: str, spread_by: str,
-                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to a lookup table ``small`` (unique on ``on``).
-
-    ``small`` is broadcast when it has at most ``max_rows`` rows; beyond
-    that the join is salted by ``spread_by``, so a lookup key shared by a
-    large share of ``big`` (one sheet, one month) still spreads over many
-    tasks.
-    """
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return salted_join(big, small, on, how, spread_by=spread_by)

@@ -15,21 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendra import policy
-from vendra.operators.joins import SALT_BUCKETS
 
 PERIOD_KEYS = ("period_id", "period_start", "period_end")
 
-# (request, month) pairs above which the request side of a backfill is shuffled.
-MAX_BROADCAST_REQUEST_MONTHS = 500_000
-
-
-def salted_many(rows: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
-    """Join ``rows`` to several ``pairs`` per key, each key spread over salt buckets."""
-    salt = F.pmod(F.xxhash64("invoice_no", "paid_at"), F.lit(SALT_BUCKETS)).cast("int")
-    copies = pairs.select("*", F.explode(F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1)))
-                          .alias("_salt"))
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"]).drop("_salt")
-
 
 class PeriodError(ValueError):
     """A period whose end precedes its start."""
@@ -97,14 +85,6 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
                     F.lit("end precedes start").alias("reason")))
 
 
-def _join_months(rows: DataFrame, months: DataFrame) -> DataFrame:
-    """Rows joined to every (request, month) pair of their payment month."""
-    if months.limit(MAX_BROADCAST_REQUEST_MONTHS + 1).count() <= MAX_BROADCAST_REQUEST_MONTHS:
-        return rows.join(F.broadcast(months), "pay_month")
-    # Many requests per month: replicate each month's pairs over salt buckets.
-    return salted_many(rows, months, "pay_month")
-
-
 def assign_requests(joined: DataFrame, requests: DataFrame) -> DataFrame:
     """Rows tagged with every requested period containing their payment.
 
@@ -124,8 +104,7 @@ def assign_requests(joined: DataFrame, requests: DataFrame) -> DataFrame:
                               F.dayofmonth("period_end"), F.lit(23), F.lit(59), F.lit(59))
     rows = joined.filter(F.col("paid_at").isNotNull()).withColumn(
         "pay_month", F.trunc(F.col("paid_at").cast("date"), "month"))
-    # Few months hold all rows: broadcast the request months, or salt by invoice.
-    tagged = _join_months(rows, months)
+    tagged = rows.join(months, "pay_month")
     return (tagged.filter(F.col("paid_at").between(lo, hi))
             .select("period_id", "period_start", "period_end",
                     *[c for c in joined.columns]))

@@ -5,9 +5,9 @@ each ``(path, sheet)`` is its header.  Rows may be shorter than the header
 (missing trailing cells) or longer (stray cells past the last header).
 
 Headers are reduced to one small row per sheet, a map from trimmed header
-to cell position.  Data rows are then bound with a broadcast of that map
-(or, beyond a checked number of sheets, a join salted by row number), so no
-shuffle groups a whole sheet into one task however large it is.
+to cell position.  Data rows are then joined to that map.  Adaptive execution
+broadcasts the maps once their measured size allows it, and otherwise splits a
+large sheet over several tasks.
 """
 
 from __future__ import annotations
@@ -17,10 +17,6 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions.text import strip
-from vendra.operators.joins import bounded_broadcast, lookup_join
-
-# Sheets per run are few (three per region); above this many, headers are shuffled.
-MAX_BROADCAST_SHEETS = 100_000
 
 
 def header_positions(sheet_rows: DataFrame) -> DataFrame:
@@ -49,8 +45,7 @@ def _cell(header: str) -> Column:
 def _bind(sheet_rows: DataFrame) -> DataFrame:
     """Data rows (row_no >= 1) with their sheet's header positions attached."""
     data = sheet_rows.filter(F.col("row_no") >= 1)
-    return lookup_join(data, header_positions(sheet_rows), ["path", "sheet"], "left",
-                       spread_by="row_no", max_rows=MAX_BROADCAST_SHEETS)
+    return data.join(header_positions(sheet_rows), ["path", "sheet"], "left")
 
 
 def _fallback_client_blank() -> Column:
@@ -121,8 +116,7 @@ def schema_findings(sheet_rows: DataFrame) -> DataFrame:
     checked = sheet_rows.filter(F.col("sheet").isin(*policy.VALIDATED_SHEETS))
     sheets = checked.groupBy("path", "sheet").agg(
         F.max((F.col("row_no") >= 1).cast("int")).alias("has_data"))
-    heads = bounded_broadcast(header_positions(checked), MAX_BROADCAST_SHEETS)
-    joined = sheets.join(heads, ["path", "sheet"], "left")
+    joined = sheets.join(header_positions(checked), ["path", "sheet"], "left")
     required = F.array(*[F.lit(h) for h in policy.REQUIRED_HEADERS])
     missing = F.filter(
         required,
