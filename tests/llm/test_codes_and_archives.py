@@ -107,3 +107,26 @@ def test_vector_links_match_brute_force(spark, monkeypatch):
     assert all(got[i].kept and not got[i].n_links for i in range(10_000, 10_000 + len(odd)))
     assert all(got[i].kept == (got[i].component_id == i) for i in got)
     assert pivots.near_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+@pytest.mark.parametrize("typical", [0.8, 0.87, 0.92, 0.97])
+def test_vectors_in_a_narrow_cone_are_linked(spark, typical):
+    rand = np.random.default_rng(6)
+    apart = rand.normal(size=(1500, 64)) / 8
+    apart[:, 0] = 0
+    vectors = np.sqrt(1 - typical) * apart + np.sqrt(typical) * np.eye(64)[0]
+    vectors = np.vstack([vectors, vectors[:700] + rand.normal(scale=0.03, size=(700, 64))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    rows = pivots.near_duplicates(spark.createDataFrame(
+        [(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    found = np.array([r.n_links for r in sorted(rows, key=lambda r: r.vec_id)])
+    assert (found <= linked.sum(1)).all() and found.sum() >= 0.95 * linked.sum() > 0
+
+
+@pytest.mark.parametrize("n", [2, 700])
+def test_equal_vectors_are_linked(spark, n):
+    rows = pivots.near_duplicates(spark.createDataFrame(
+        [(i, [1.0, 2.0, 3.0]) for i in range(n)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(i, n - 1, 0, i == 0) for i in range(n)}

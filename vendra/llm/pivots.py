@@ -7,6 +7,11 @@ hold the vectors by the pivots they share: a list belongs to a set of
 that many of their nearest pivots in common.  Pairs in a list are then checked
 by their cosine.
 
+Vectors of many sources lie in a narrow cone around their mean, where plain
+cosines hardly tell them apart.  So pivots are directions from the mean, and the
+closer vectors lie together, the more of the nearest pivots describe them.
+Where links are too common for any index, one list holds all vectors.
+
 There are about as many lists as vectors, since pivots grow with the square root
 of the rows.  A list longer than a block is cut into blocks, and every pair of
 its blocks is checked on its own.  Pairs are never written out: a block pair
@@ -26,8 +31,12 @@ from pyspark.sql import functions as F
 from vendra.llm.components import components
 from vendra.llm.staging import staged
 
-NEAREST = 5
+FEWEST_NEAREST, MOST_NEAREST = 5, 16
 SHARED = 2
+LEAST_MET = 0.95  # share of links that must meet in a list, tried on a sample
+FEWEST_LINKS = 20
+TRIED = 2048
+SPACING = 0.7
 FEWEST_PIVOTS, MOST_PIVOTS = 64, 4096
 BLOCK = 512
 
@@ -38,38 +47,92 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def choose_pivots(vectors: DataFrame, rows: int) -> np.ndarray:
-    """Unit vectors of a bounded sample: about twice the square root of ``rows``,
-    64 to 4096 (from four times as many candidates), none close to another, so
-    that a large group of near copies has one pivot and not many."""
-    most = int(min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * rows ** 0.5)))
-    sample = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(4 * most).collect()
-    chosen = np.zeros((0, len(sample[0][0])))
-    for row in sample:
-        vector = np.array(row[0], np.float64)
-        vector /= np.linalg.norm(vector)
-        if not len(chosen) or (chosen @ vector).max() < 0.7:
-            chosen = np.vstack((chosen, vector))
-        if len(chosen) == most:
+def _apart(vectors: np.ndarray, spacing: float, most: int) -> np.ndarray:
+    """The first ``most`` unit vectors whose cosine to all taken before is below ``spacing``."""
+    taken, n = np.empty((min(most, len(vectors)), vectors.shape[1])), 0
+    for vector in vectors:
+        if n == most:
             break
-    return chosen
+        if not n or (taken[:n] @ vector).max() < spacing:
+            taken[n], n = vector, n + 1
+    return taken[:n]
+
+
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def nearest_pivots(rows: np.ndarray, pivots: np.ndarray, mean: np.ndarray, nearest: int) -> np.ndarray:
+    """Numbers of the nearest pivots of each row, ascending."""
+    order = np.argsort(-((_unit(rows) - mean) @ pivots.T), axis=1, kind="stable")
+    return np.sort(order[:, :nearest], axis=1)
+
+
+def _shared(near: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Which of the pivots in ``near`` the same row of ``other`` has too."""
+    found = np.zeros(near.shape, bool)
+    for column in other.T:
+        found |= near == column[:, None]
+    return found
+
+
+def nearest_needed(sample: np.ndarray, pivots: np.ndarray, mean: np.ndarray, least: float) -> int | None:
+    """How many nearest pivots must describe a vector for its links to be met.
+
+    Tried on the links in the sample, if there are some, and on neighbours at a
+    cosine of exactly ``least``, in directions in which vectors of the sample
+    differ.  None if ``MOST_NEAREST`` are too few.
+    """
+    rand = np.random.default_rng(0)
+    away = sample[rand.permutation(len(sample))] - sample[rand.permutation(len(sample))]
+    away = _unit(away - (away * sample).sum(axis=1, keepdims=True) * sample)
+    neighbours = least * sample + max(1 - least ** 2, 0.0) ** 0.5 * away
+    a, b = np.nonzero(np.triu(sample @ sample.T >= least, 1))
+    some = rand.permutation(len(a))[:1 << 14]
+    a, b = a[some], b[some]
+    for nearest in range(FEWEST_NEAREST, MOST_NEAREST + 1):
+        near, other = (nearest_pivots(x, pivots, mean, nearest) for x in (sample, neighbours))
+        met = [_shared(near, other), *([_shared(near[a], near[b])] if len(a) >= FEWEST_LINKS else [])]
+        if all((x.sum(axis=1) >= SHARED).mean() >= LEAST_MET for x in met):
+            return nearest
+    return None
+
+
+def choose_pivots(vectors: DataFrame, rows: int, least: float) -> tuple[np.ndarray, np.ndarray, int]:
+    """Pivots, the mean they start from, and how many of them describe a vector.
+
+    Pivots are unit vectors from a bounded sample: about twice the square root of
+    ``rows``, 64 to 4096 (from four times as many candidates).  Of linked
+    candidates only one counts, for the mean too, so that a large group of near
+    copies has one pivot and not many.  Where this index would miss links, the
+    pivots are ``SHARED`` equal ones, which put all vectors into one list.
+    """
+    most = int(min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * rows ** 0.5)))
+    found = vectors.orderBy(F.xxhash64("id"), "id").select("vector").limit(max(4 * most, TRIED)).collect()
+    sample = _unit(np.array([row[0] for row in found], np.float64))
+    different = _apart(sample[:4 * most], max(least, SPACING), 2 * most)
+    mean = different.mean(axis=0)
+    if len(different) >= SHARED:
+        pivots = _apart(_unit(different - mean), SPACING, most)
+        nearest = nearest_needed(sample[-TRIED:], pivots, mean, least)
+        if nearest and len(pivots) >= SHARED:
+            return pivots, mean, nearest
+    return np.repeat(different[:1], SHARED, axis=0), mean, SHARED
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+def with_nearest_pivots(vectors: DataFrame, pivots: np.ndarray, mean: np.ndarray, nearest: int) -> DataFrame:
     """Add ``near``: numbers of the nearest pivots, ascending."""
-    shared = vectors.sparkSession.sparkContext.broadcast(pivots)
+    shared = vectors.sparkSession.sparkContext.broadcast((pivots, mean))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most = min(NEAREST, len(shared.value))
         for batch in batches:
             if len(batch):
-                rows = _matrix(batch["vector"])
-                order = np.argsort(-(rows @ shared.value.T), axis=1, kind="stable")[:, :most]
-                near = pa.array(np.sort(order, axis=1).tolist(), pa.list_(pa.int32()))
+                numbers = nearest_pivots(_matrix(batch["vector"]), *shared.value, nearest)
+                near = pa.array(numbers.tolist(), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], near], ["id", "vector", "near"])
     return vectors.mapInArrow(read, "id long, vector array<double>, near array<int>")
 
@@ -98,7 +161,7 @@ def _check_block_pair(key: list[int], side: np.ndarray, ids: np.ndarray, rows: n
     linked &= (side[:, None] != side[None, :]) | (side == 2)[:, None]
     np.fill_diagonal(linked, False)
     a, b = np.nonzero(linked)
-    common = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
+    common = _shared(near[a], near[b])
     first = np.cumsum(common, axis=1) <= len(key)
     counted = (np.where(common & first, near[a], -1).max(axis=1, initial=-1) == key[-1])
     for k in key[:-1]:
@@ -145,8 +208,9 @@ def links(vectors: DataFrame, least: float) -> DataFrame:
     rows = vectors.count()
     if not rows:
         return vectors.sparkSession.createDataFrame([], "id long, links long, other long")
-    described = staged(with_nearest_pivots(vectors, choose_pivots(vectors, rows)))
-    sets = list(combinations(range(1, NEAREST + 1), SHARED))
+    pivots, mean, nearest = choose_pivots(vectors, rows, least)
+    described = staged(with_nearest_pivots(vectors, pivots, mean, nearest))
+    sets = list(combinations(range(1, min(nearest, len(pivots)) + 1), SHARED))
     keys = F.filter(F.array(*(F.array(*(F.try_element_at("near", F.lit(i)) for i in s)) for s in sets)),
                     lambda k: F.forall(k, lambda x: x.isNotNull()))
     listed = described.select("id", F.explode(keys).alias("key"))
