@@ -17,20 +17,30 @@ from vendra.llm.tokens import tokenizer_path
 from vendra.sources.tables import read_table
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` stored with ``_stored``, a number of each row's own: ``doc_id`` may
+    be null, or shared by rows with equal or different texts."""
+    return staged(docs.withColumn("_stored", F.monotonically_increasing_id()))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    measured = quality.with_measures(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    rows = _with_row_ids(docs)
+    measured = quality.with_measures(rows.select("_stored", "text", "lang", "source")).drop("text")
     measured = staged(measured)
     verdicts = quality.with_verdicts(measured, staged(quality.group_limits(measured)))
-    rejected = staged(verdicts.where("NOT kept").select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = staged(verdicts.where("NOT kept").select("_stored"))
+    return rows.join(rejected, "_stored", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    copies = staged(groups.where("doc_id != component_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near copies: that with the smallest id, a
+    null id only where no other is there."""
+    rows = _with_row_ids(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored")
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order")
+    copies = staged(groups.where("order != component_id").select("order._stored"))
+    return rows.join(copies, "_stored", "left_anti").select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
