@@ -46,11 +46,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long strings that occur again; drop documents with nothing left.
 
-    A cut inside a character leaves some of its bytes, which are removed too."""
-    left = repeats.without_repeats(docs)
-    text = F.regexp_replace(F.try_validate_utf8(F.col("kept").cast("string")), "�", "")
-    whole = F.coalesce(text, F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    left = left.where("n_removed = 0 OR length(kept) > 0").withColumn("text", whole)
+    Characters that a cut goes through are removed whole."""
+    left = repeats.without_repeats(docs, whole_characters=True).where("n_removed = 0 OR length(kept) > 0")
+    left = left.withColumn("text", F.col("kept").cast("string"))
     return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 

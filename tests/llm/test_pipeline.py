@@ -41,3 +41,10 @@ def test_a_rejected_text_does_not_take_others_with_its_id(spark, stored):
     good, other = made_up_text(6), made_up_text(7)
     docs = stored([(1, good), (1, "too short"), (None, other), (None, "short too")])
     assert after(spark, docs, corpus_pipeline.keep_good) == sorted([(1, good), (None, other)], key=str)
+
+
+def test_cuts_remove_only_characters_they_go_through(spark, stored):
+    # Made-up damage: a replacement character as crawled text may hold it.
+    clean, passage = made_up_text(8) + " \ufffd end", made_up_text(9)
+    docs = stored([(1, clean), (2, "one \ufffd é" + passage + "éa\ufffd"), (3, "two \ufffd ĩ" + passage + "èb")])
+    assert after(spark, docs, corpus_pipeline.cut_repeats) == [(1, clean), (2, "one \ufffd a\ufffd"), (3, "two \ufffd b")]

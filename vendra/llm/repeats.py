@@ -144,7 +144,7 @@ def repeated_spans(texts: DataFrame, length: int, most_runs: int = MOST_RUNS) ->
 
 
 def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text: str = "text",
-                    most_runs: int = MOST_RUNS) -> DataFrame:
+                    most_runs: int = MOST_RUNS, whole_characters: bool = False) -> DataFrame:
     """Documents without the bytes covered by a repeated stretch of ``length`` bytes.
 
     Returns the columns of ``docs`` with ``text`` replaced by ``kept`` (binary: a
@@ -153,7 +153,9 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
     document and between documents, never across their border, and are judged on
     the texts as given.  Null texts are empty.  Rows that are equal in key and
     text are copies of each other like any others.  ``most_runs`` bounds what one
-    task sorts for an anchor and does not change the result.
+    task sorts for an anchor and does not change the result.  With
+    ``whole_characters``, what a cut leaves of a character goes too, and counts in
+    ``n_removed``.
     """
     texts = _keyed(docs, key, text)
     spans = repeated_spans(texts, length, most_runs).groupBy("key", "text_hash").agg(
@@ -172,7 +174,10 @@ def without_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", tex
                 for span in spans:
                     parts.append(whole[at:span["low"]])
                     at = span["high"]
-                kept.append(b"".join((*parts, whole[at:])))
+                parts.append(whole[at:])
+                if whole_characters and spans:
+                    parts = [part.decode(errors="ignore").encode() for part in parts]
+                kept.append(b"".join(parts))
                 removed.append(len(whole) - len(kept[-1]))
                 joined.append(spans)
             yield pa.RecordBatch.from_arrays(
