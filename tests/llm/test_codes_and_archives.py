@@ -130,3 +130,13 @@ def test_equal_vectors_are_linked(spark, n):
     rows = pivots.near_duplicates(spark.createDataFrame(
         [(i, [1.0, 2.0, 3.0]) for i in range(n)], "vec_id long, embedding array<double>")).collect()
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(i, n - 1, 0, i == 0) for i in range(n)}
+
+
+def test_pages_without_a_key_are_read_back(spark):
+    pages = [(None, "u", "first"), (None, "u", "second"), (None, None, None), (1, "u", "first"), (None, "u", "second")]
+    path = staging_path(spark)
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string"), path, "2025-01-31T00:00:00Z")
+    rows = warc.read_records(spark, path).collect()
+    assert sorted(((r.id, r.payload_bytes, r.record_type, r.refers_to) for r in rows), key=str) == sorted(
+        [(None, 5, "revisit", 1), (None, 6, "response", None), (None, 0, "response", None), (1, 5, "response", None),
+         (None, 6, "response", None)], key=str)

@@ -20,6 +20,7 @@ LINE = "\r\n"
 BLANK = LINE + LINE
 BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 PAGE_URN = "<urn:page:%s>"
+UNNAMED = "unnamed:"  # and a random id, for a page without a key
 
 
 def base32_sha1(payload: Column) -> Column:
@@ -35,7 +36,7 @@ def write_pages(pages: DataFrame, path: str, captured: str, key: str = "page_id"
     Of pages with equal payloads the one with the largest key is stored as a
     response and the others as revisits of it, unless the payload is shorter than
     ``least_revisit_bytes``.  A null page has an empty payload; a null address is
-    left out.  ``captured`` is the capture time, as in 2025-01-31T00:00:00Z.
+    left out; a page with a null key gets a record id of its own.  ``captured`` is the capture time, as in 2025-01-31T00:00:00Z.
     """
     rows = pages.select(F.col(f"`{key}`").alias("id"), F.regexp_replace(F.col(f"`{url}`"), r"[\x00-\x20\x7F]", "").alias("url"),
                         F.coalesce(F.col(f"`{html}`"), F.lit("")).alias("html"))
@@ -43,13 +44,14 @@ def write_pages(pages: DataFrame, path: str, captured: str, key: str = "page_id"
     keepers = staged(rows.where(size >= least_revisit_bytes).select(digest.alias("digest"), "id")
                      .groupBy("digest").agg(F.max("id").alias("keeper"), F.count("*").alias("n")).where("n > 1").drop("n"))
     rows = rows.withColumn("digest", digest).join(keepers, "digest", "left")
-    revisit = (F.col("keeper") != F.col("id")) & (size >= least_revisit_bytes)
+    revisit = F.col("keeper").isNotNull() & ~F.col("keeper").eqNullSafe(F.col("id")) & (size >= least_revisit_bytes)
+    name = F.coalesce(F.col("id").cast("string"), F.concat(F.lit(UNNAMED), F.expr("uuid()")))
     http = F.concat(F.lit(LINE.join(["HTTP/1.1 200 OK", "Content-Type: text/html; charset=utf-8", "Content-Length: "])),
                     size.cast("string"), F.lit(BLANK))
     content = F.when(revisit, http).otherwise(F.concat(http, F.col("html")))
     fields = [
         F.lit(f"{MAGIC}1"), F.when(revisit, "WARC-Type: revisit").otherwise("WARC-Type: response"),
-        F.format_string(f"WARC-Record-ID: {PAGE_URN}", "id"), F.lit(f"WARC-Date: {captured}"),
+        F.format_string(f"WARC-Record-ID: {PAGE_URN}", name), F.lit(f"WARC-Date: {captured}"),
         F.concat(F.lit("WARC-Target-URI: "), "url"), F.concat(F.lit("WARC-Payload-Digest: sha1:"), "digest"),
         F.when(revisit, F.format_string(f"WARC-Refers-To: {PAGE_URN}", "keeper")),
         F.when(revisit, F.lit("WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")),
@@ -74,6 +76,7 @@ def _with_fields(pieces: DataFrame) -> DataFrame:
         *(c for c in pieces.columns if c != "value"), F.octet_length("value").cast("long").alias("size"),
         (F.octet_length(head) + content + 8).alias("record_size"), field("WARC-Type", r"(\S+)").alias("record_type"),
         field("WARC-Record-ID", r"<urn:page:(-?\d+)>").try_cast("long").alias("id"),
+        (field("WARC-Record-ID", rf"<urn:page:(-?\d+|{UNNAMED}[0-9a-f-]+)>") != "").alias("is_page"),
         field("WARC-Refers-To", r"<urn:page:(-?\d+)>").try_cast("long").alias("refers_to"),
         field("WARC-Payload-Digest", r"sha1:(\w+)").alias("told_digest"),
         field("Content-Length", r"(\d+)", http).try_cast("long").alias("told_bytes"),
@@ -113,7 +116,7 @@ def _reachable(runs: DataFrame) -> DataFrame:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read the page records of all WARC files in a folder.
 
-    Returns ``id``, ``payload_bytes``, ``payload_digest`` (of the payload as read,
+    Returns ``id`` (null for a page written without a key), ``payload_bytes``, ``payload_digest`` (of the payload as read,
     or as named by a revisit), ``record_type`` and ``refers_to``.  Bytes that no
     chain of whole records reaches are skipped.
     """
@@ -140,6 +143,6 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], MAGIC).alias("value"))
     records = whole.unionByName(_with_fields(joined), allowMissingColumns=True)
     revisit = F.col("record_type") == "revisit"
-    return records.where("id IS NOT NULL").select(
+    return records.where("is_page").select(
         "id", F.when(revisit, F.col("told_bytes")).otherwise(F.col("bytes")).alias("payload_bytes"),
         F.when(revisit, F.col("told_digest")).otherwise(F.col("digest")).alias("payload_digest"), "record_type", "refers_to")
