@@ -15,7 +15,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from vendra.llm import anchors, idfiles, mixing, packing, quality, repeats, scoring, sharding, simhash
+from vendra.llm import anchors, idfiles, jobs, mixing, packing, quality, repeats, scoring, sharding, simhash
 from vendra.llm.staging import staged, staging_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -204,6 +204,13 @@ def test_language_scores(docs, texts, empty):
     assert scoring.scores(empty).count() == 0
 
 
+def test_scrambled_common_pairs_score_lower(spark, tmp_path):
+    texts = ["p m q"] * 20 + ["r m s"] * 20 + ["p m s"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    scores = {r.doc_id: r.log_score for r in jobs.language_scores(spark, str(tmp_path)).collect()}
+    assert scores[0] - scores[40] > 1
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -16,6 +16,7 @@ from vendra.llm.words import word_count
 from vendra.sources.tables import read_table
 
 SHARDS = 8
+ORDER = 3  # words: with pairs alone, scrambled text of common pairs scores like fluent text
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
 CAPTURED = "2025-01-01T00:00:00Z"  # the page table names no capture time
@@ -86,4 +87,4 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's words are after each other, by all other text."""
-    return scoring.scores(read_table(spark, folder, "documents"))
+    return scoring.scores(read_table(spark, folder, "documents"), ORDER)
