@@ -80,6 +80,16 @@ def test_quality_verdicts(docs, empty):
     assert quality.with_verdicts(none, quality.group_limits(none)).count() == 0
 
 
+def test_limits_change_smoothly_as_a_source_grows(spark):
+    def highest(n):
+        rows = spark.range(1000 + n).selectExpr(
+            "'en' AS lang", f"if(id < {n}, 'code', 'news') AS source", "100L AS n_words", f"if(id < {n}, 1200L, 500L) AS word_chars",
+            "0L AS n_symbols", "0L AS n_dup_lines", "0L AS n_repeat_words", "1L AS n_lines")
+        return next(r.word_length_high for r in quality.group_limits(rows).collect() if r._k1.v == "code")
+    below, above, large = map(highest, (99, 100, 900))
+    assert below < above < below + 0.1 and above < large
+
+
 def smallest_capacity(sizes: list[int], shards: int) -> int:
     def fits(capacity):
         used, left = 1, capacity

@@ -113,13 +113,14 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source"),
-                 least_rows: int = 100) -> DataFrame:
+                 wider_rows: int = 100) -> DataFrame:
     """Limits per language and source, from merged quantile sketches.
 
-    A group of under ``least_rows`` documents takes the limits of its language,
-    and a small language those of the whole table.  Null keys form groups of
-    their own.  Returns the keys (as ``_k0``, ``_k1``), and ``<name>_low`` and
-    ``<name>_high`` per ratio.
+    A language's quartiles are averaged with those of the whole table, and a
+    group's with those of its language.  The wider ones weigh as much as
+    ``wider_rows`` documents, so limits change smoothly as a group grows.  Null
+    keys form groups of their own.  Returns the keys (as ``_k0``, ``_k1``), and
+    ``<name>_low`` and ``<name>_high`` per ratio.
     """
     ids = [f"_k{i}" for i in range(len(keys))]
     rows = measured.select(*(F.struct(F.col(f"`{k}`").alias("v")).alias(i) for k, i in zip(keys, ids)),
@@ -127,25 +128,32 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
     levels = rows.rollup(*ids).agg(
         F.grouping_id().alias("_level"), F.count("*").alias("_n"),
         *(F.percentile_approx(f.name, [0.25, 0.75], 1000).alias(f.name) for f in FENCES))
-    limits = staged(levels.select(*ids, "_level", "_n", *(c for f in FENCES for c in _limits(f))))
-    columns = [f"{f.name}_{side}" for f in FENCES for side in ("low", "high")]
-    own, small = limits.where("_level = 0").drop("_level"), F.col("_n") < least_rows
-    for depth in range(len(ids) - 1, 0, -1):
-        wider = limits.where(F.col("_level") == 2 ** (len(ids) - depth) - 1).select(
-            *(F.col(i).alias(f"w{i}") for i in ids[:depth]), F.col("_n").alias("_wn"),
-            *(F.col(c).alias(f"w_{c}") for c in columns))
-        match = reduce(lambda a, b: a & b, (F.col(i) == F.col(f"w{i}") for i in ids[:depth]))
-        own = own.join(wider, match).select(
-            *ids, F.when(small, F.col("_wn")).otherwise(F.col("_n")).alias("_n"),
-            *(F.when(small, F.col(f"w_{c}")).otherwise(F.col(c)).alias(c) for c in columns))
-    table = limits.where(F.col("_level") == 2 ** len(ids) - 1).first()
-    if table:
-        own = own.select(*ids, "_n", *(F.when(small, F.lit(table[c])).otherwise(F.col(c)).alias(c) for c in columns))
-    return own.drop("_n")
+    columns = [f"{f.name}_q{i}" for f in FENCES for i in (0, 1)]
+    quartiles = staged(levels.select(*ids, "_level", "_n", *(
+        F.get(f.name, F.lit(i)).alias(f"{f.name}_q{i}") for f in FENCES for i in (0, 1))))
+    table = quartiles.where(F.col("_level") == 2 ** len(ids) - 1).first()
+    share = F.col("_n") / (F.col("_n") + F.lit(wider_rows))
+
+    def blended(column: str, wide: Column) -> Column:
+        own = F.col(column)
+        return F.coalesce(share * own + (1 - share) * wide, own, wide).alias(column)
+
+    wider = None
+    for depth in range(1, len(ids) + 1):
+        own = quartiles.where(F.col("_level") == 2 ** (len(ids) - depth) - 1)
+        if wider is None:
+            wide = {c: F.lit(table[c] if table else None).cast("double") for c in columns}
+        else:
+            match = reduce(lambda a, b: a & b, (F.col(i) == F.col(f"w{i}") for i in ids[:depth - 1]))
+            own = own.join(wider.select(*(F.col(i).alias(f"w{i}") for i in ids[:depth - 1]),
+                                        *(F.col(c).alias(f"w_{c}") for c in columns)), match)
+            wide = {c: F.col(f"w_{c}") for c in columns}
+        wider = own.select(*ids, *(blended(c, wide[c]) for c in columns))
+    return wider.select(*ids, *(c for f in FENCES for c in _limits(f)))
 
 
 def _limits(f: Fence) -> list[Column]:
-    low, high = F.get(f.name, F.lit(0)), F.get(f.name, F.lit(1))
+    low, high = F.col(f"{f.name}_q0"), F.col(f"{f.name}_q1")
     reach = f.reach * F.greatest(high - low, F.lit(f.least_spread))
     return [(low - reach if f.lower else F.lit(None).cast("double")).alias(f"{f.name}_low"),
             (high + reach).alias(f"{f.name}_high")]
