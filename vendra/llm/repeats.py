@@ -85,7 +85,7 @@ def _count_windows(pieces: DataFrame, length: int) -> DataFrame:
 
 def _sort_shards(pieces: DataFrame, length: int) -> DataFrame:
     """Stretches of repeated windows.  Whole anchors are sorted together, as many
-    at a time as fill a shard's text; a larger one is sorted with the help of files."""
+    at a time as fill a shard's text; a larger one has a shard of its own."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size, anchor = [], 0, None
         for batch in batches:
