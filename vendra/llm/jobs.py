@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, scoring, sharding, simhash, warc
+from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, scoring, sharding, simhash, warc, whitening
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -19,6 +19,10 @@ SHARDS = 8
 ORDER = 3  # words: with pairs alone, scrambled text of common pairs scores like fluent text
 SOURCE_WEIGHTS = (5, 2, 1)
 END_ID = 1
+COMPONENTS = 8
+STEPS = 1024  # per unit, when entries of vectors are rounded down to whole steps
+ZERO_STEP = 100_000
+LARGEST_ENTRY = 2.0 ** 31
 CAPTURED = "2025-01-01T00:00:00Z"  # the page table names no capture time
 
 
@@ -88,3 +92,31 @@ def remove_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely every document's words are after each other, by all other text."""
     return scoring.scores(read_table(spark, folder, "documents"), ORDER)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight whitened coordinates of every vector, counted in steps of 1/1024.
+
+    Left out are vectors that are null, hold a null, non-finite or absurdly large
+    entry (2^31 or more), or have another length than most.  ``deviation``, the exact
+    squared distance from the mean times n squared, is null beyond the range of a
+    long.  Where vectors vary in fewer than eight directions, there are fewer rows for
+    each; equal vectors and an empty table give none."""
+    table = read_table(spark, folder, "embeddings")
+    whole = table.where(F.forall("embedding", lambda c: c.isNotNull() & (F.abs(c.cast("double")) < LARGEST_ENTRY)))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS) + ZERO_STEP)
+    vectors = whitening.of_common_length(staged(whole.select("vec_id", steps.alias("vector"))))
+    fitted = whitening.fit(vectors)
+    shape = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], shape)
+    explained = (fitted.variances / fitted.total_variance)[:COMPONENTS].tolist()
+    whitened = staged(fitted.apply(vectors, COMPONENTS))
+    error = whitening.identity_error(whitened, len(explained))
+    distances = F.zip_with("vector", F.lit(fitted.sums), lambda x, s: x.cast("decimal(19)") * fitted.n - s)
+    deviation = F.aggregate(distances, F.lit(0).cast("decimal(38)"), lambda total, d: F.try_add(
+        total, F.try_multiply(d.cast("decimal(38)"), d.cast("decimal(38)"))).cast("decimal(38)"))
+    return whitened.withColumn("deviation", deviation.try_cast("long")).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(explained), "place").alias("explained"), F.lit(error).alias("identity_error"))
