@@ -6,10 +6,24 @@ returns one row per document, page or vector.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.llm import idfiles, mixing, packing, pivots, quality, repeats, scoring, sharding, simhash, warc, whitening
+from vendra.llm import (
+    alignment,
+    idfiles,
+    mixing,
+    packing,
+    pivots,
+    quality,
+    repeats,
+    scoring,
+    secrets,
+    sharding,
+    simhash,
+    warc,
+    whitening,
+)
 from vendra.llm.staging import staged, staging_path
 from vendra.llm.tokens import tokenizer_path
 from vendra.llm.words import word_count
@@ -120,3 +134,33 @@ def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(fitted.n).cast("long").alias("n"), "deviation", "whitened",
         F.get(F.lit(explained), "place").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers are linked in every document.
+
+    ``groups_sha256`` is empty where a document has no tokens; an empty table gives
+    no rows."""
+    aligned = alignment.align(read_table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"),
+                              tokenizer_path("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    stored = staged(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return alignment.with_counts(stored).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
+
+
+def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each kind, and where.
+
+    ``spans`` lists ``kind:start:end`` of all; ``base_sha256`` is the digest of that
+    list without the kind ``new``."""
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda s: s.kind != "new")
+    return secrets.secrets(read_table(spark, folder, "documents")).select(
+        "doc_id", number("assign"), number("access"), number("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"), number("new"))
