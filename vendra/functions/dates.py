@@ -9,6 +9,7 @@ from vendra.functions.cols import ColumnOrName, as_col
 from vendra.functions.text import strip
 
 _DAY_MICROS = 86_400_000_000
+LARGEST_AGE = 2 ** 31 - 1  # of accounts with an absurd start year
 
 def _shapes(*patterns: str) -> tuple[str, ...]:
     """Digit shapes of a layout: ``d`` and ``M`` stand for one or two digits."""
@@ -70,9 +71,9 @@ def account_age(start_month: ColumnOrName, start_year: ColumnOrName,
                 reference: ColumnOrName) -> Column:
     """Month number of an account at ``reference`` (1 in its first month, never below 1)."""
     ref = as_col(reference)
-    months = ((F.year(ref) - as_col(start_year)) * 12
+    months = ((F.year(ref) - as_col(start_year).cast("bigint")) * 12
               + (F.month(ref) - as_col(start_month)) + 1)
-    return F.greatest(F.lit(1), months).cast("int")
+    return F.greatest(F.lit(1), F.least(months, F.lit(LARGEST_AGE))).cast("int")
 
 
 def day_label(c: ColumnOrName) -> Column:

@@ -30,9 +30,12 @@ _SPLITTER = 134217729.0
 
 
 def parse_decimal(c: ColumnOrName) -> Column:
-    """The trimmed text as a double when it is a plain decimal number, else NULL."""
+    """The trimmed text as a double when it is a plain decimal number, else NULL.
+
+    Numbers beyond the range of a double are NULL as well."""
     t = strip(c)
-    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    number = t.try_cast("double")
+    return F.when(t.rlike(DECIMAL_TEXT) & (F.abs(number) < float("inf")), number)
 
 
 def parse_decimal_or(c: ColumnOrName, default: float) -> Column:
@@ -70,13 +73,13 @@ def round_cents_exact(c: ColumnOrName) -> Column:
 
 
 def to_money(c: ColumnOrName) -> Column:
-    """A two-decimal amount held as an exact decimal."""
-    return as_col(c).cast(MONEY)
+    """A two-decimal amount held as an exact decimal; NULL from 10^16 on."""
+    return as_col(c).try_cast(MONEY)
 
 
 def money_sum(c: ColumnOrName) -> Column:
-    """Exact sum of two-decimal amounts, kept at ``decimal(18,2)``."""
-    return F.sum(as_col(c)).cast(MONEY)
+    """Exact sum of two-decimal amounts, kept at ``decimal(18,2)``; NULL from 10^16 on."""
+    return F.sum(as_col(c)).try_cast(MONEY)
 
 
 def ratio_or(num: ColumnOrName, den: ColumnOrName, default: float) -> Column:

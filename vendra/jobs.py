@@ -26,7 +26,7 @@ from vendra.operators import payments as PAY
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
-from vendra.plans import backfill, publish, run
+from vendra.plans import backfill, publish, run, true_up
 from vendra.plans.periods import Period
 from vendra.plans.pipeline import CommissionPlan
 from vendra.sources import manifest as MF
@@ -360,13 +360,13 @@ GLOBAL_COLUMNS = ("seller", "clients", "base", "net", "impact", "effective_rate"
 
 
 def global_summary(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    g = RP.global_summary(RP.seller_summary(_reportable(spark, root, period)))
+    g = RP.global_summary(RP.seller_summary(_reportable(spark, root, period)), period.start, period.end)
     return g.select(*GLOBAL_COLUMNS)
 
 
 def report_order(spark: SparkSession, root: str, period: Period = REPORT_PERIOD) -> DataFrame:
-    g = RP.summary_positions(RP.global_summary(RP.seller_summary(
-        _reportable(spark, root, period))))
+    g = RP.summary_positions(RP.global_summary(
+        RP.seller_summary(_reportable(spark, root, period)), period.start, period.end))
     return g.select("seller", "net", "position")
 
 
@@ -455,6 +455,11 @@ def commission_backfill(spark: SparkSession, root: str) -> DataFrame:
     return backfill.commission_backfill(spark, root)
 
 
+def commission_true_up(spark: SparkSession, root: str) -> DataFrame:
+    """Commission to add or take back per requested period, for payments posted since."""
+    return true_up.commission_true_up(spark, root)
+
+
 # ── streams ─────────────────────────────────────────────────────────────────
 
 def payment_stream_commissions(spark: SparkSession, root: str,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions.dates import with_text_timestamps
-from vendra.functions.numbers import parse_decimal
+from vendra.functions.numbers import parse_decimal, to_money
 from vendra.functions.text import strip, strip_or_null
 
 INVOICE_COLUMNS = ("invoice_no", "partner", "invoiced_at", "due_at", "status", "cfdi_status",
@@ -78,7 +78,7 @@ def valid_invoice_keys(register: DataFrame) -> DataFrame:
 
 
 def parse_issues(register: DataFrame) -> DataFrame:
-    """Register lines whose number, date or total cannot be read."""
+    """Register lines whose number, date or total cannot be read, or is too large to be one."""
     raw = register.select(
         strip_or_null("invoice_no").alias("invoice_no"),
         F.col("invoiced_at").alias("raw_invoiced_at"),
@@ -89,7 +89,7 @@ def parse_issues(register: DataFrame) -> DataFrame:
         F.col("invoice_no").isNull().alias("blank_number"),
         ((F.coalesce(strip("raw_invoiced_at"), F.lit("")) != "")
          & F.col("_invoiced_at").isNull()).alias("bad_date"),
-        parse_decimal("raw_total").isNull().alias("bad_total"))
+        to_money(parse_decimal("raw_total")).isNull().alias("bad_total"))
     return rows.filter(F.col("blank_number") | F.col("bad_date") | F.col("bad_total"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendra import policy
@@ -29,6 +29,30 @@ def latest_payment(paid: DataFrame) -> DataFrame:
             .groupBy("invoice_no").agg(F.max("paid_at").alias("paid_at")))
 
 
+def payment_versions(ledger: DataFrame, requests: DataFrame) -> DataFrame:
+    """Latest payments as they became known, as changes between report times.
+
+    A line belongs to the ``version`` named by the first ``requested_at`` not before it
+    was posted; NULL after the last one.  Each change gives the new latest payment a
+    ``sign`` of 1 and the replaced one -1.  Adding up the changes up to a report time
+    leaves each invoice's latest payment as known then.  The window holds at most one
+    row per report time.
+    """
+    times = requests.select(F.array_sort(F.collect_set("requested_at"))).scalar()
+    lines = ledger.filter(is_paid()).select(
+        strip_or_null("invoice_no").alias("invoice_no"), "paid_at", "posted_at", times.alias("times"))
+    version = F.get(F.filter("times", lambda t: t >= F.col("posted_at")), F.lit(0))
+    newest = (lines.filter(F.col("invoice_no").isNotNull() & F.col("paid_at").isNotNull())
+              .groupBy("invoice_no", version.alias("version")).agg(F.max("paid_at").alias("paid_at")))
+    earlier = (Window.partitionBy("invoice_no").orderBy(F.col("version").asc_nulls_last())
+               .rowsBetween(Window.unboundedPreceding, -1))
+    changed = newest.withColumn("replaced", F.max("paid_at").over(earlier)).where(
+        "replaced IS NULL OR paid_at > replaced")
+    changes = F.array(F.struct("paid_at", F.lit(1).alias("sign")),
+                      F.struct(F.col("replaced").alias("paid_at"), F.lit(-1).alias("sign")))
+    return changed.select("invoice_no", "version", F.inline(changes)).where("paid_at IS NOT NULL")
+
+
 def payment_date_range(paid: DataFrame) -> DataFrame:
     """One row: calendar dates of the first and last payment among paid lines."""
     return paid.agg(F.to_date(F.min("paid_at")).alias("first_date"),

@@ -107,15 +107,21 @@ def commission_rule(lifecycle: Column, sale_type: Column, volume: Column, age: C
     )
 
 
-def price_partners(owners: DataFrame, rates: DataFrame) -> DataFrame:
-    """Matched (period, partner) pairs with age, rates, role, rate and note."""
-    matched = owners.filter(F.col("matched"))
-    with_rates = matched.join(
+def with_rates(owners: DataFrame, rates: DataFrame) -> DataFrame:
+    """Catalog owners with the rates of their channel and plan, one column per schedule."""
+    return owners.join(
         rates,
         (rate_channel(F.col("channel")) == F.col("rate_channel")) & (F.col("plan") == F.col("rate_plan")),
         "left")
+
+
+def price_partners(owners: DataFrame, rates: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Matched (period, partner) pairs with age, rates, role, rate and note.
+
+    Columns named in ``keep`` are passed on."""
+    rated = with_rates(owners.filter(F.col("matched")), rates)
     age = account_age("start_month", "start_year", "period_end")
-    priced = (with_rates.withColumn("age", age)
+    priced = (rated.withColumn("age", age)
               .withColumn("is_handoff", is_handoff("handoff"))
               .withColumn("rule", commission_rule(
                   F.col("lifecycle"), F.col("sale_type"), F.col("volume"), F.col("age"),
@@ -130,7 +136,7 @@ def price_partners(owners: DataFrame, rates: DataFrame) -> DataFrame:
         F.col(policy.SCHEDULE_INBOUND_HIGH).alias("inbound_high"),
         F.col(policy.SCHEDULE_OUTBOUND).alias("outbound"),
         F.col("rule.role").alias("role"), F.col("rule.rate").alias("rate"),
-        F.col("rule.note").alias("note"))
+        F.col("rule.note").alias("note"), *keep)
 
 
 def client_match(paid: DataFrame, owners: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame) -> DataFrame:
     Takes valid register lines whose dates and total are still text
     (:func:`vendra.operators.invoices.valid_invoice_keys`) and parses them
     after the join, so lines without a payment (or outside a period) are
-    never parsed.  Repeated invoice rows each appear with their own total;
+    never parsed.  Further columns of ``latest`` are kept.  Repeated invoice rows each appear with their own total;
     invoices without a paid line drop out.  Both sides are hash-partitioned
     on the invoice number, which is close to unique, so the join has no hot
     key.
@@ -32,7 +32,7 @@ def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame) -> DataFrame:
     joined = keys.join(latest, "invoice_no")
     return I.parse_values(joined.withColumn("_due_text", F.lit(None).cast("string")),
                           due_date=False).select("invoice_no", "partner", "invoiced_at",
-                                                 "total", "paid_at")
+                                                 "total", *(c for c in latest.columns if c != "invoice_no"))
 
 
 def with_amounts(rows: DataFrame) -> DataFrame:

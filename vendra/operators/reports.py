@@ -154,15 +154,19 @@ def seller_summary(rep: DataFrame) -> DataFrame:
         "gross")
 
 
-def global_summary(summary: DataFrame) -> DataFrame:
-    """Seller summary rows plus one ``⬛ TOTAL`` row per period with a recomputed rate."""
+def global_summary(summary: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Seller summary rows of one period plus a ``⬛ TOTAL`` row with a recomputed rate.
+
+    Without sellers, the total is zero."""
     sellers = summary.select(*P, "seller", "clients", "base", "net", "impact",
                              "effective_rate", "file_name")
-    totals = summary.groupBy(*P).agg(
-        F.sum("clients").cast("bigint").alias("clients"),
-        money_sum("base").alias("base"), money_sum("net").alias("net"))
+    none = F.lit(0).cast(MONEY)
+    totals = summary.agg(
+        F.coalesce(F.sum("clients"), F.lit(0)).cast("bigint").alias("clients"),
+        F.coalesce(money_sum("base"), none).alias("base"), F.coalesce(money_sum("net"), none).alias("net"))
     total_rows = totals.select(
-        *P, F.lit(policy.TOTAL_ROW_LABEL).alias("seller"), "clients", "base", "net",
+        F.lit(0).cast("bigint").alias("period_id"), F.lit(start).alias("period_start"), F.lit(end).alias("period_end"),
+        F.lit(policy.TOTAL_ROW_LABEL).alias("seller"), "clients", "base", "net",
         F.lit(None).cast(MONEY).alias("impact"),
         ratio_or("net", "base", 0.0).alias("effective_rate"),
         F.lit("").alias("file_name"))

@@ -2,10 +2,9 @@
 
 Requests may overlap or repeat; each is priced in full and on its own: an
 invoice's latest payment is judged over the whole ledger, and partner volume
-and account age within the request.  The valid-invoice/latest-payment join
-and the alias index are staged once per run, then pending requests are
-priced in batches — every batch is one Spark job over all its requests,
-tagging rows with each request that contains their payment.
+and account age within the request.  Commission sums per partner, day and month
+(:mod:`vendra.plans.history`) and the alias index are staged once per run; pending
+requests are added up from them in batches, one Spark job each.
 
 Each batch writes one partition per request (dynamic partition overwrite,
 committed with the job) and then a marker naming its requests and their
@@ -25,11 +24,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vendra.operators import pricing as PR
-from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
+from vendra.plans import history
 from vendra.plans.outputs import output_space, replace_partitions, replace_table
-from vendra.plans.periods import assign_requests, rejected_requests, valid_requests
+from vendra.plans.periods import rejected_requests, valid_requests
 from vendra.plans.pipeline import CommissionPlan, input_fingerprint
 from vendra.session import list_dirs, path_exists
 from vendra.sources.tables import (CATALOG_SHEET, COLLECTION_BANDS, INVOICE_REGISTER, PAYMENT_LEDGER,
@@ -65,7 +63,7 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64) ->
     """Price every valid period request that has no result for the present inputs."""
     plan = CommissionPlan(spark, root)
     folder = _state_folder(spark, root)
-    requests = plan.inputs.period_requests().select("request_id", "period_start", "period_end")
+    requests = plan.inputs.period_requests().select(*REQUEST, "requested_at")
 
     replace_table(rejected_requests(requests), f"{backfill_folder(spark, root)}/rejected")
 
@@ -76,17 +74,16 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64) ->
 
     if batches:
         stage = f"{folder}/_stage"
-        replace_table(plan.joined, f"{stage}/joined")
         replace_table(plan.alias_index, f"{stage}/alias_index")
-        joined = spark.read.parquet(f"{stage}/joined")
         index = spark.read.parquet(f"{stage}/alias_index")
+        payments = plan.joined.select("*", F.lit(1).alias("sign"), F.lit(None).cast("timestamp_ntz").alias("version"))
+        replace_table(history.daily_sums(payments, index, plan.rates, plan.bands), f"{stage}/days")
+        replace_table(history.with_months(spark.read.parquet(f"{stage}/days")), f"{stage}/sums")
+        sums = spark.read.parquet(f"{stage}/sums")
         for number, some in enumerate(batches):
             ids = [request[0] for request in some]
             batch = requests.filter(F.col("request_id").isin(ids))
-            paid = plan.stage(R.with_amounts(assign_requests(joined, batch)))
-            owners = PR.partner_owners(R.partner_volume(paid), index)
-            priced = PR.price_partners(owners, plan.rates)
-            detail = PR.detail_columns(PR.priced_rows(paid, priced, plan.bands), keep_period=True)
+            detail = history.request_detail(sums, batch, index, plan.rates)
             summary = (RP.seller_summary(RP.reportable(detail))
                        .withColumnRenamed("period_id", "request_id")
                        .select(*RESULT_COLUMNS))

@@ -1,9 +1,8 @@
 """Commission periods and how paid invoices are assigned to them.
 
 Every pricing and report step is keyed by ``period_id, period_start,
-period_end``.  A single run, a month-by-month history and a backfill of
-requested (possibly overlapping) periods therefore share one plan; only the
-assignment of invoice rows to periods differs.
+period_end``.  A single run and a month-by-month history therefore share one
+plan; only the assignment of invoice rows to periods differs.
 """
 
 from __future__ import annotations
@@ -83,28 +82,3 @@ def rejected_requests(requests: DataFrame) -> DataFrame:
     return (requests.filter(F.col("period_end") < F.col("period_start"))
             .select("request_id", "period_start", "period_end",
                     F.lit("end precedes start").alias("reason")))
-
-
-def assign_requests(joined: DataFrame, requests: DataFrame) -> DataFrame:
-    """Rows tagged with every requested period containing their payment.
-
-    A payment belongs to overlapping requests several times.  Requests are
-    expanded to the calendar months they touch, the rows are equi-joined on
-    the payment's month and then filtered to the exact bounds: a range join
-    without comparing every row with every request.
-    """
-    months = (valid_requests(requests)
-              .select(F.col("request_id").cast("bigint").alias("period_id"),
-                      "period_start", "period_end",
-                      F.explode(F.sequence(F.trunc("period_start", "month"),
-                                           F.trunc("period_end", "month"),
-                                           F.expr("INTERVAL 1 MONTH"))).alias("pay_month")))
-    lo = F.col("period_start").cast("timestamp_ntz")
-    hi = F.make_timestamp_ntz(F.year("period_end"), F.month("period_end"),
-                              F.dayofmonth("period_end"), F.lit(23), F.lit(59), F.lit(59))
-    rows = joined.filter(F.col("paid_at").isNotNull()).withColumn(
-        "pay_month", F.trunc(F.col("paid_at").cast("date"), "month"))
-    tagged = rows.join(months, "pay_month")
-    return (tagged.filter(F.col("paid_at").between(lo, hi))
-            .select("period_id", "period_start", "period_end",
-                    *[c for c in joined.columns]))

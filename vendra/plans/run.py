@@ -136,7 +136,8 @@ class PeriodRun:
 
     # ── global report ───────────────────────────────────────────────────────
     def global_rows(self) -> DataFrame:
-        return RP.summary_positions(RP.global_summary(RP.seller_summary(self.reportable)))
+        return RP.summary_positions(RP.global_summary(
+            RP.seller_summary(self.reportable), self.period.start, self.period.end))
 
     def unmatched(self) -> DataFrame:
         return RP.unmatched_partners(self.matches())
