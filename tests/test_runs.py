@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from compare import diff
 from vendra import jobs
 from vendra.plans import backfill, publish
+from vendra.plans.outputs import read_published
 from vendra.plans.periods import Period, PeriodError
 from vendra.plans.run import NoCommissionsError, PeriodRun
 from vendra.sources.sheets import CatalogValidationError
@@ -25,9 +26,9 @@ def test_commission_run_publishes_reports(spark, small_data):
     detail = jobs.commission_run(spark, small_data)
     assert not diff(rows(detail), rows(jobs.commission_detail(spark, small_data)))
     run = PeriodRun(spark, small_data, jobs.REPORT_PERIOD)
-    kpis = spark.read.parquet(f"{run.folder}/kpis").first()
+    kpis = read_published(spark, run.folder, "kpis").first()
     assert kpis.total_invoices == jobs.paid_invoices(spark, small_data).count()
-    statements = spark.read.parquet(f"{run.folder}/statements")
+    statements = read_published(spark, run.folder, "statements")
     assert statements.groupBy("report").count().filter(F.col("count") != 11).count() == 0
 
 
@@ -38,10 +39,10 @@ def test_seller_export_round_trip(spark, small_data):
                                                     for k in ("statement", "clients")}
     assert all(r.rows == 11 for r in written if r.kind == "statement")
     run = PeriodRun(spark, small_data, jobs.REPORT_PERIOD, validate=False)
-    read_back = spark.read.parquet(f"{run.folder}/statements").select(
+    read_back = read_published(spark, run.folder, "statements").select(
         "seller", "line_no", "concept", "text_value", "num_value")
     assert not diff(rows(read_back), rows(jobs.seller_statement(spark, small_data)))
-    clients = spark.read.parquet(f"{run.folder}/clients")
+    clients = read_published(spark, run.folder, "clients")
     for seller in list(sellers)[:3]:
         lines = sorted(clients.filter(F.col("seller") == seller).collect(), key=lambda r: r.position)
         nets = [r.net for r in lines]
@@ -56,7 +57,7 @@ def test_global_export(spark, small_data):
     unmatched = jobs.unmatched_partners(spark, small_data).count()
     assert written.get("unmatched", 0) == unmatched
     folder = PeriodRun(spark, small_data, jobs.REPORT_PERIOD).folder
-    names = spark.read.parquet(f"{folder}/Resumen_Global_01-01-2025_31-03-2025/unmatched").collect()
+    names = read_published(spark, folder, "Resumen_Global_01-01-2025_31-03-2025/unmatched").collect()
     assert names == sorted(names) and len(names[0]) == 1
 
 
@@ -147,7 +148,7 @@ def test_failed_run_leaves_earlier_reports(spark, small_data, tmp_path):
     with pytest.raises(NoCommissionsError):
         jobs.commission_run(spark, root)
     folder = PeriodRun(spark, root, jobs.REPORT_PERIOD).folder
-    assert spark.read.parquet(f"{folder}/detail").count() == before > 0
+    assert read_published(spark, folder, "detail").count() == before > 0
     assert [tuple(r)[:3] for r in jobs.period_kpis(spark, root).collect()] == [(0, 0, 0)]
     ledger.drop("paid_at", "status").write.mode("overwrite").parquet(f"{root}/payment_ledger.parquet")
     with pytest.raises(InputTableError, match="payment_ledger lacks status, paid_at"):
@@ -156,7 +157,7 @@ def test_failed_run_leaves_earlier_reports(spark, small_data, tmp_path):
 
 def test_intake_tells_replaced_from_created(spark, small_data):
     jobs.source_intake(spark, small_data)
-    actions = spark.read.parquet(f"{publish.intake_folder(spark, small_data)}/actions")
+    actions = read_published(spark, publish.intake_folder(spark, small_data), "actions")
     assert not diff(rows(actions.select("folder", "canonical_name", "path", "action", "uploads")),
                     rows(jobs.snapshot_replace(spark, small_data)))
     with pytest.raises(publish.MissingSourceError, match="fallback, invoices, main, payments"):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from vendra import policy
 from vendra.operators import catalog as C
 from vendra.operators import invoices as I
-from vendra.plans.outputs import output_space, replace_table
+from vendra.plans.outputs import Publication, output_space
 from vendra.plans.pipeline import CommissionPlan
 from vendra.sources import manifest as MF
 from vendra.sources import sheets as S
@@ -27,47 +27,41 @@ def catalog_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     Any finding of the sheet validation fails the job before anything is
     written.  The cleaned catalogs (with source and row order), the merged
-    catalog and the alias index each replace their earlier version whole.
+    catalog and the alias index replace their earlier versions together.
     """
     plan = CommissionPlan(spark, root)
     folder = catalog_folder(spark, root)
     S.require_valid_sheets(plan.sheet_rows, f"{folder}/findings")
     cleaned_cols = [*C.CATALOG_COLUMNS, "aliases"]
-    replace_table(plan.cleaned.select(*cleaned_cols).orderBy("source", "path", "row_no"),
-                  f"{folder}/cleaned")
-    replace_table(plan.merged.select(*cleaned_cols), f"{folder}/merged")
-    replace_table(plan.alias_index, f"{folder}/alias_index")
-    return spark.read.parquet(f"{folder}/alias_index")
+    with Publication(spark, folder) as run:
+        run.write(plan.cleaned.select(*cleaned_cols).orderBy("source", "path", "row_no"), "cleaned")
+        run.write(plan.merged.select(*cleaned_cols), "merged")
+        return run.write(plan.alias_index, "alias_index")
 
 
 def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Publish the catalog rows the loaders drop, beside the cleaned catalogs."""
     plan = CommissionPlan(spark, root)
     rows = C.quarantine(S.column_mapping(plan.sheet_rows, keep_dropped=True))
-    path = f"{catalog_folder(spark, root)}/quarantine"
-    replace_table(rows, path)
-    return spark.read.parquet(path)
+    with Publication(spark, catalog_folder(spark, root)) as run:
+        return run.write(rows, "quarantine")
 
 
 def invoice_parse_issues(spark: SparkSession, root: str) -> DataFrame:
     """Publish register lines with an unreadable number, date or total."""
     plan = CommissionPlan(spark, root)
-    path = f"{output_space(spark, root)}/register/parse_issues"
-    replace_table(I.parse_issues(plan.register), path)
-    return spark.read.parquet(path)
+    with Publication(spark, f"{output_space(spark, root)}/register") as run:
+        return run.write(I.parse_issues(plan.register), "parse_issues")
 
 
 def intake_folder(spark: SparkSession, root: str) -> str:
     return f"{output_space(spark, root)}/intake"
 
 
-def _report_missing(spark: SparkSession, classified: DataFrame, folder: str,
-                    accepted_only: bool) -> None:
-    path = f"{folder}/missing_sources"
-    replace_table(MF.missing_sources(classified, accepted_only=accepted_only), path)
-    missing = spark.read.parquet(path).count()
+def _report_missing(run: Publication, classified: DataFrame, accepted_only: bool) -> None:
+    missing = run.write(MF.missing_sources(classified, accepted_only=accepted_only), "missing_sources").count()
     if missing:
-        log.warning("%d source files are missing; see %s", missing, path)
+        log.warning("%d source files are missing; see missing_sources in %s", missing, run.folder)
 
 
 class MissingSourceError(ValueError):
@@ -86,7 +80,8 @@ def require_sources(spark: SparkSession, root: str, folder: str) -> None:
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Newest snapshot per folder and source; folders lacking a source are reported."""
     classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
-    _report_missing(spark, classified, intake_folder(spark, root), accepted_only=False)
+    with Publication(spark, intake_folder(spark, root)) as run:
+        _report_missing(run, classified, accepted_only=False)
     return MF.latest_snapshot(classified)
 
 
@@ -108,12 +103,11 @@ def source_intake(spark: SparkSession, root: str) -> DataFrame:
     """
     classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
     folder = intake_folder(spark, root)
-    replace_table(MF.rejected_files(classified), f"{folder}/rejected")
-    actions = MF.snapshot_actions(classified)
-    MF.write_snapshots(actions, f"{folder}/snapshots")
-    replace_table(actions, f"{folder}/actions")
-    _report_missing(spark, classified, folder, accepted_only=True)
-    intake = MF.source_intake(classified)
-    replace_table(intake, f"{folder}/current")
-    return spark.read.parquet(f"{folder}/current").select(
+    with Publication(spark, folder) as run:
+        run.write(MF.rejected_files(classified), "rejected")
+        actions = run.write(MF.snapshot_actions(classified), "actions")
+        _report_missing(run, classified, accepted_only=True)
+        current = run.write(MF.source_intake(classified), "current")
+        MF.write_snapshots(actions, f"{folder}/snapshots")
+    return current.select(
         "folder", "source", "path", "modified_at", "size", "canonical_name", "uploads")

@@ -10,8 +10,8 @@ A run for one period:
    report per reportable seller, the global summary with its total row, the
    unmatched partner list (only when it has rows) and the period figures.
 
-Outputs for a period live in one folder named by the period's dates; writing
-again replaces them.
+Outputs for a period live in one folder named by the period's dates.  They appear
+together when the run is done, in place of those of an earlier run.
 """
 
 from __future__ import annotations
@@ -25,10 +25,9 @@ from vendra import policy
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
-from vendra.plans.outputs import output_space, replace_table
+from vendra.plans.outputs import Publication, output_space, replace_table
 from vendra.plans.periods import Period
 from vendra.plans.pipeline import CommissionPlan
-from vendra.session import path_exists
 from vendra.sources import sheets as S
 from vendra.sources.tables import require_tables
 
@@ -55,6 +54,7 @@ class PeriodRun:
         if validate:
             require_tables(spark, root)
             S.require_valid_sheets(self.plan.sheet_rows, f"{output_space(spark, root)}/catalog/findings")
+        self.publication = Publication(spark, self.folder)
         self._paid = None
         self._detail = None
         self._index = None
@@ -89,13 +89,11 @@ class PeriodRun:
         if self._detail is None:
             priced = PR.price_partners(self._owners(), self.plan.rates)
             rows = PR.priced_rows(self.paid, priced, self.plan.bands)
-            if rows.isEmpty():  # before anything of an earlier run is replaced
+            if rows.isEmpty():
                 raise NoCommissionsError(
                     f"no paid invoice between {self.period.start} and {self.period.end} "
                     "matches a catalog client")
-            path = f"{self.folder}/detail"
-            replace_table(PR.detail_columns(rows, keep_period=True), path)
-            self._detail = self.spark.read.parquet(path)
+            self._detail = self.publication.write(PR.detail_columns(rows, keep_period=True), "detail")
         return self._detail
 
     @property
@@ -115,17 +113,14 @@ class PeriodRun:
     def write_seller_reports(self) -> DataFrame:
         """Write one statement and one client report per seller; return what was written."""
         statements, clients = self.seller_outputs()
-        st_path = f"{self.folder}/statements"
-        cl_path = f"{self.folder}/clients"
         # Sellers may share a file name, and one may have very many lines: files are
         # ranges of a seller's lines, in order, in a folder of that seller.
-        for lines, path, order in ((statements, st_path, "line_no"), (clients, cl_path, "position")):
-            keys = ["report", "_seller", order]
-            replace_table(lines.withColumn("_seller", F.sha1("seller")).repartitionByRange(*keys)
-                          .sortWithinPartitions(*keys), path, ("report", "_seller"))
         written = []
-        for kind, path in (("statement", st_path), ("clients", cl_path)):
-            df = self.spark.read.parquet(path)
+        for kind, name, lines, order in (("statement", "statements", statements, "line_no"),
+                                         ("clients", "clients", clients, "position")):
+            keys = ["report", "_seller", order]
+            df = self.publication.write(lines.withColumn("_seller", F.sha1("seller")).repartitionByRange(*keys)
+                                        .sortWithinPartitions(*keys), name, ("report", "_seller"))
             written.append(df.groupBy("seller", "report")
                            .agg(F.count(F.lit(1)).alias("rows"))
                            .select("seller",
@@ -145,27 +140,23 @@ class PeriodRun:
     def write_global_report(self) -> DataFrame:
         """Write the global summary and, when not empty, the unmatched partners."""
         name = f"{policy.GLOBAL_REPORT_STEM}_{self.period.file_dates}"
-        path = f"{self.folder}/{name}"
-        replace_table(self.global_rows().select(
+        written = {"summary": self.publication.write(self.global_rows().select(
             "position", "seller", "clients", "base", "net", "impact", "effective_rate", "file_name")
-            .repartitionByRange("position").sortWithinPartitions("position"), f"{path}/summary")
-        written = ["summary"]
+            .repartitionByRange("position").sortWithinPartitions("position"), f"{name}/summary")}
         unmatched = self.unmatched().select("partner")
-        some = not unmatched.isEmpty()
-        if some or path_exists(self.spark, f"{path}/unmatched"):  # an earlier list must not stay
-            replace_table(unmatched.repartitionByRange("partner").sortWithinPartitions("partner"), f"{path}/unmatched")
-        if some:
-            written.append("unmatched")
-        counts = [self.spark.read.parquet(f"{path}/{kind}").agg(F.count("*").alias("rows")).select(
+        if unmatched.isEmpty():
+            self.publication.withdraw(f"{name}/unmatched")
+        else:
+            written["unmatched"] = self.publication.write(
+                unmatched.repartitionByRange("partner").sortWithinPartitions("partner"), f"{name}/unmatched")
+        counts = [table.agg(F.count("*").alias("rows")).select(
             F.lit(f"{name}{policy.REPORT_SUFFIX}").alias("file_name"), F.lit(kind).alias("kind"), "rows")
-            for kind in written]
+            for kind, table in written.items()]
         return counts[0] if len(counts) == 1 else counts[0].unionByName(counts[1])
 
     def write_kpis(self) -> DataFrame:
         kpis = RP.period_kpis(self.paid, RP.seller_summary(self.reportable), self.period.start, self.period.end)
-        path = f"{self.folder}/kpis"
-        replace_table(kpis, path)
-        return self.spark.read.parquet(path)
+        return self.publication.write(kpis, "kpis")
 
 
 def commission_run(spark: SparkSession, root: str, period: Period) -> DataFrame:
@@ -175,14 +166,19 @@ def commission_run(spark: SparkSession, root: str, period: Period) -> DataFrame:
     run.write_seller_reports()
     run.write_global_report()
     kpis = run.write_kpis().first()
+    run.publication.publish()
     log.info("period %s: %s paid invoices, base %s, commission %s", kpis.period,
              kpis.total_invoices, kpis.total_base, kpis.total_commission)
     return detail.select(*PR.DETAIL_COLUMNS)
 
 
 def seller_report_export(spark: SparkSession, root: str, period: Period) -> DataFrame:
-    return PeriodRun(spark, root, period).write_seller_reports()
+    run = PeriodRun(spark, root, period)
+    with run.publication:
+        return run.write_seller_reports()
 
 
 def global_report_export(spark: SparkSession, root: str, period: Period) -> DataFrame:
-    return PeriodRun(spark, root, period).write_global_report()
+    run = PeriodRun(spark, root, period)
+    with run.publication:
+        return run.write_global_report()
