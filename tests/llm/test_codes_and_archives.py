@@ -132,6 +132,27 @@ def test_equal_vectors_are_linked(spark, n):
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in rows} == {(i, n - 1, 0, i == 0) for i in range(n)}
 
 
+def test_payloads_with_records_inside_survive_other_file_splits(spark, monkeypatch):
+    inner = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
+    pages = [(i, "u", f"page {i} {inner * (i % 4)} and WARC/1. again {'x' * (i % 97)}") for i in range(3000)]
+    path = staging_path(spark)
+    warc.write_pages(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3), path, "2025-01-31T00:00:00Z")
+    reachable = warc._reachable
+
+    def resized(runs):  # stands between the two readings of the files
+        spark.conf.set("spark.sql.files.minPartitionNum", "23")
+        return reachable(runs)
+    monkeypatch.setattr(warc, "_reachable", resized)
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        rows = warc.read_records(spark, path).collect()
+    finally:
+        for name in ("minPartitionNum", "openCostInBytes"):
+            spark.conf.unset(f"spark.sql.files.{name}")
+    expected = [(i, len(html), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode()) for i, _, html in pages]
+    assert sorted((r.id, r.payload_bytes, r.payload_digest) for r in rows) == expected
+
+
 def test_pages_without_a_key_are_read_back(spark):
     pages = [(None, "u", "first"), (None, "u", "second"), (None, None, None), (1, "u", "first"), (None, "u", "second")]
     path = staging_path(spark)

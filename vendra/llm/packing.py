@@ -12,15 +12,16 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from vendra.llm.tokens import encoder
+from vendra.llm.tokens import MOST_PIECES, encoder
 
 SENTENCE_CUT = 1.0
 WORD_CUT = 4.0
@@ -73,6 +74,7 @@ def powers(size: int) -> list[int]:
     return [1 << b for b in range(size.bit_length() - 1, -1, -1) if size >> b & 1]
 
 
+@lru_cache(maxsize=4)
 def sentence_end_table(tokenizer: str) -> np.ndarray:
     """Per id, whether its text ends with a full stop, question or exclamation mark or a new line."""
     vocabulary = Tokenizer.from_file(tokenizer).get_vocab()
@@ -83,8 +85,8 @@ def sentence_end_table(tokenizer: str) -> np.ndarray:
 
 
 def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, key: str = "doc_id",
-         text: str = "text") -> DataFrame:
-    """Cut all documents into pieces and put these into sequences, in key order.
+         text: str = "text", order: Column | None = None, most_pieces: int = MOST_PIECES) -> DataFrame:
+    """Cut all documents into pieces and put these into sequences, in key order or another.
 
     Every id of every text, and the ``end_id`` after it, lies in exactly one
     piece.  Returns ``key``, ``start`` (ids of its document before it),
@@ -92,13 +94,15 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, key:
     ``sequence_id``, ``offset`` in the sequence, and ``padded_length``.  Sequences
     are padded to ``length``, except that the ids left at the end of a part go
     into a few sequences whose lengths are powers of two and need no padding.
-    Null texts are empty.  Rows with equal keys are packed one after the other.
+    Null texts are empty, and an empty table gives no pieces.  Rows with equal keys are
+    packed one after the other, unless ``order`` sets them apart.  ``most_pieces`` bounds
+    what a worker remembers of the tokenizer's results.
     """
     end = np.array([end_id], np.uint32).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
-        encode, is_end = encoder(tokenizer).encode, sentence_end_table(tokenizer)
+        encode, is_end = encoder(tokenizer, most_pieces).encode, sentence_end_table(tokenizer)
         keys, ids, sizes, done, size = [], [], [], [], 0  # done: ids of each held document already packed
 
         def cut(last: bool) -> pa.RecordBatch | None:
@@ -150,6 +154,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048, key:
             yield cut(last=True)
 
     names = [c.split()[0] for c in PIECES.split(", ")]
-    rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"))
-    pieces = rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(write, PIECES)
+    rows = docs.select(F.col(f"`{key}`").cast("long").alias("key"), F.col(f"`{text}`").alias("text"),
+                       (F.col(f"`{key}`").cast("long") if order is None else order).alias("order"))
+    pieces = rows.repartitionByRange("order").sortWithinPartitions("order").drop("order").mapInArrow(write, PIECES)
     return pieces.withColumnRenamed("key", key)

@@ -72,11 +72,15 @@ class _Pieces(dict):
 
 
 class WordEncoder:
-    """``encode`` gives a text's ids as unsigned 32-bit integers; null has none."""
+    """``encode`` gives a text's ids as unsigned 32-bit integers; null has none.
 
-    def __init__(self, path: str):
+    Strings of special tokens are ordinary text.  At most ``most_pieces`` pieces are
+    kept, of about 150 bytes each."""
+
+    def __init__(self, path: str, most_pieces: int = MOST_PIECES):
+        self.most_pieces = most_pieces
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer.encode_special_tokens = True
         self.pieces = _Pieces(self.tokenizer)
 
     def encode(self, text: str | None) -> bytes:
@@ -84,7 +88,7 @@ class WordEncoder:
             return b""
         if NO_SPACE in text:
             return self.pieces.whole(text)
-        if len(self.pieces) > MOST_PIECES:
+        if len(self.pieces) > self.most_pieces:
             self.pieces.clear()
         split = SPACE_AFTER_WORD.split(text) if SPACE_AFTER_SPACE.search(text) else text.split(" ")
         split[0] = NO_SPACE + split[0]
@@ -92,9 +96,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=4)
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str, most_pieces: int = MOST_PIECES) -> WordEncoder:
     """This worker's encoder for a tokenizer file."""
-    return WordEncoder(path)
+    return WordEncoder(path, most_pieces)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:

@@ -122,11 +122,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = spark.read.option("lineSep", MAGIC).text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("row"), "value")
+        F.monotonically_increasing_id().alias("row"), F.xxhash64("value").alias("text"), "value")
     found = staged(_with_offsets(staged(_with_fields(pieces))))
     in_file = Window.partitionBy("file").orderBy("at")
     end = F.col("at") + F.col("record_size") + len(MAGIC)
-    linked = found.select("file", "at", "row", end.alias("end")).withColumn("next", F.lead("at").over(in_file))
+    linked = found.select("file", "at", "text", end.alias("end")).withColumn("next", F.lead("at").over(in_file))
     targets = linked.where("end != next").select("file", F.col("end").alias("at"), F.lit(True).alias("target")).distinct()
     first = F.coalesce(F.lag("end").over(in_file) != F.col("at"), F.lit(True)) | F.col("target").isNotNull()
     linked = linked.join(targets, ["file", "at"], "left").withColumn("first", first)
@@ -134,12 +134,16 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     reached = _reachable(staged(linked.groupBy("file", "run").agg(F.max_by("end", "at").alias("exit"))))
     owner = F.last(F.when(F.col("reached"), F.col("at")), ignorenulls=True).over(in_file)
     owned = linked.join(reached.withColumn("reached", F.lit(True)), ["file", "run"], "left").select(
-        "file", "at", "row", "reached", owner.alias("owner"))
+        "file", "at", "text", "reached", owner.alias("owner"))
     inner = owned.where("reached IS NULL").select("file", "owner").distinct()
-    split = staged(owned.join(inner, ["file", "owner"]).select("file", "owner", "row", "at"))
+    split = staged(owned.join(inner, ["file", "owner"]).select("file", "owner", "text", "at"))
     whole = found.join(owned.where("reached").select("file", "at"), ["file", "at"]).join(
         split.select("file", F.col("owner").alias("at")).distinct(), ["file", "at"], "left_anti")
-    joined = pieces.select("row", "value").join(split, "row").groupBy("file", "owner").agg(
+    # The files are read again for the text of cut records.  It is found by its hash, since
+    # Spark may cut the files at other places this time.
+    texts = pieces.select("text", "value").join(split.select("text").distinct(), "text", "left_semi").groupBy(
+        "text").agg(F.first("value").alias("value"))
+    joined = split.join(texts, "text").groupBy("file", "owner").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("at", "value")))["value"], MAGIC).alias("value"))
     records = whole.unionByName(_with_fields(joined), allowMissingColumns=True)
     revisit = F.col("record_type") == "revisit"
