@@ -17,39 +17,45 @@ from vendra.llm.tokens import tokenizer_path
 from vendra.sources.tables import read_table
 
 
-def _with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` stored with ``_stored``, a number of each row's own: ``doc_id`` may
-    be null, or shared by rows with equal or different texts."""
-    return staged(docs.withColumn("_stored", F.monotonically_increasing_id()))
+HELD_PIECES = 1 << 17  # of tokenized text, so that workers leave memory to the stages
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents stored as ``doc``, with ``row``, a number of each row's own:
+    ``doc_id`` may be null, or shared by rows with equal or different texts."""
+    return staged(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    rows = _with_row_ids(docs)
-    measured = quality.with_measures(rows.select("_stored", "text", "lang", "source")).drop("text")
+    rows = _numbered(docs)
+    measured = quality.with_measures(rows.select("row", "doc.text", "doc.lang", "doc.source")).drop("text")
     measured = staged(measured)
     verdicts = quality.with_verdicts(measured, staged(quality.group_limits(measured)))
-    rejected = staged(verdicts.where("NOT kept").select("_stored"))
-    return rows.join(rejected, "_stored", "left_anti").select(docs.columns)
+    rejected = staged(verdicts.where("NOT kept").select("row"))
+    return rows.join(rejected, "row", "left_anti").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one row of each group of near copies: that with the smallest id, a
     null id only where no other is there."""
-    rows = _with_row_ids(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_stored")
-    groups = simhash.near_duplicates(rows.select(order.alias("order"), "text"), "order")
-    copies = staged(groups.where("order != component_id").select("order._stored"))
-    return rows.join(copies, "_stored", "left_anti").select(docs.columns)
+    rows = _numbered(docs)
+    order = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", "row")
+    groups = simhash.near_duplicates(rows.select(order.alias("order"), "doc.text"), "order")
+    copies = staged(groups.where("order != component_id").select("order.row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out long strings that occur again; drop documents with nothing left.
 
     Characters that a cut goes through are removed whole."""
-    left = repeats.without_repeats(docs, whole_characters=True).where("n_removed = 0 OR length(kept) > 0")
-    left = left.withColumn("text", F.col("kept").cast("string"))
-    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text"))  # apart from the operator's own columns
+    left = repeats.without_repeats(docs.select("doc_id", "text", others.alias("others")), whole_characters=True)
+    text = F.col("kept").cast("string")
+    changed = {"text": text, "n_chars": F.char_length(text).cast("long")}
+    return left.where("n_removed = 0 OR length(kept) > 0").select(
+        *(changed.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -58,8 +64,9 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the mix into sequences of 2048 tokens."""
-    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), END_ID)
+    """Pack the mix into sequences of 2048 tokens, copies of a document apart."""
+    return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"), END_ID, most_pieces=HELD_PIECES,
+                        order=F.xxhash64("doc_id", F.monotonically_increasing_id()))
 
 
 STAGES = [
