@@ -27,13 +27,16 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    rows = _numbered(docs)
-    measured = quality.with_measures(rows.select("row", "doc.text", "doc.lang", "doc.source")).drop("text")
+    """Drop documents that the quality rules reject.
+
+    The verdict follows from text, language and source alone, so these name the
+    rejected rows, by two hashes."""
+    judged = F.struct(F.xxhash64("text", "lang", "source").alias("a"), F.xxhash64("source", "lang", "text").alias("b"))
+    measured = quality.with_measures(docs.select(judged.alias("judged"), "text", "lang", "source")).drop("text")
     measured = staged(measured)
     verdicts = quality.with_verdicts(measured, staged(quality.group_limits(measured)))
-    rejected = staged(verdicts.where("NOT kept").select("row"))
-    return rows.join(rejected, "row", "left_anti").select("doc.*")
+    rejected = staged(verdicts.where("NOT kept").select(F.col("judged").alias("_rejected")).distinct())
+    return docs.join(rejected, judged == F.col("_rejected"), "left_anti")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
