@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff
@@ -22,7 +23,26 @@ def test_salted_join_matches_plain_join(spark):
     small = spark.createDataFrame([("HOT", 1.0)] + [(f"K{i}", float(i)) for i in range(0, 50, 2)],
                                   "k string, w double")
     for how in ("inner", "left", "left_semi", "left_anti"):
-        assert not diff(rows(J.salted_join(big, small, ["k"], how)), rows(big.join(small, ["k"], how)))
+        expected = rows(big.join(small, ["k"], how))
+        assert not diff(rows(J.salted_join(big, small, ["k"], how)), expected)
+        assert not diff(rows(J.salted_join(big, small, ["k"], how, hot=J.hot_keys(big, ["k"], 1000))), expected)
+
+
+def test_only_hot_keys_are_copied(spark):
+    big = spark.range(0, 9000).select(
+        F.col("id").alias("row_id"), F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.col("id").cast("string")).alias("k"))
+    keys = big.select("k").distinct()
+    hot = J.hot_keys(big, ["k"], 1000)
+    assert hot == [r[0] for r in spark.sql("SELECT xxhash64('HOT')").collect()]
+    assert J.hot_keys(big, ["k"]) == [] and J.hot_keys(big.limit(0), ["k"]) == []
+    copies = J.salted_join(keys.select("k"), keys, ["k"], spread_by="k", hot=hot)
+    assert copies.count() == keys.count()
+    assert "Generate" not in J.salted_join(big, keys, ["k"], hot=[])._jdf.queryExecution().toString()
+
+
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(ValueError):
+        J.salted_join(spark.range(3), spark.range(3).select(F.col("id").cast("int")), ["id"], spread_by="id")
 
 
 def test_sheet_binding_with_and_without_broadcast(spark, small_data):

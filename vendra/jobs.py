@@ -9,7 +9,7 @@ and returns a DataFrame.  Jobs priced for a period use the quarter
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +26,7 @@ from vendra.operators import payments as PAY
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
 from vendra.operators import reports as RP
+from vendra.operators import worklist as W
 from vendra.plans import backfill, publish, run, true_up
 from vendra.plans.periods import Period
 from vendra.plans.pipeline import CommissionPlan
@@ -35,6 +36,7 @@ from vendra.streaming import ledger_stream
 
 REPORT_PERIOD = Period(date(2025, 1, 1), date(2025, 3, 31))
 HISTORY_PERIOD = Period(date(2023, 1, 1), date(2025, 12, 31))
+WORKLIST_TIME = datetime(2025, 3, 31, 23, 59, 59)
 
 _MERGED_COLUMNS = C.CATALOG_COLUMNS + ("aliases",)
 
@@ -123,7 +125,7 @@ def catalog_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_merge_rejects(spark: SparkSession, root: str) -> DataFrame:
     plan = _plan(spark, root)
-    return M.rejects(plan.cleaned, plan.merged)
+    return M.rejects(plan.cleaned_stable, plan.merged)
 
 
 def alias_index(spark: SparkSession, root: str) -> DataFrame:
@@ -389,6 +391,13 @@ def collection_aging(spark: SparkSession, root: str, period: Period = REPORT_PER
                     "gross", "net", "impact")
 
 
+def collection_worklist(spark: SparkSession, root: str, at: datetime = WORKLIST_TIME) -> DataFrame:
+    """Valid invoices unpaid at a moment, with the days left before their commission is cut further."""
+    plan = _plan(spark, root)
+    unpaid = plan.stage(W.unpaid_invoices(plan.register, plan.paid_lines, at))
+    return W.collection_worklist(unpaid, plan.alias_index, plan.bands)
+
+
 def days_late_quantiles(spark: SparkSession, root: str,
                         period: Period = HISTORY_PERIOD) -> DataFrame:
     q = RP.days_late_quantiles(_reportable(spark, root, period))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from vendra import policy
 from vendra.functions import normalize as N
-from vendra.operators.joins import salted_join
+from vendra.operators.joins import hot_keys, salted_join
 from vendra.session import checkpoint_dir
 
 
@@ -62,10 +62,11 @@ def kept_positions(rows: DataFrame) -> DataFrame:
     kept_parts = [keyed.filter(sure).select("ord")]
     claimed = _explode(keyed.filter(sure)).select("alias").distinct()
     undecided = keyed.filter(~sure).select("ord", "aliases").checkpoint(eager=True)
+    hot = hot_keys(_explode(undecided), ["alias"])  # later rounds only have fewer rows per name
 
     while True:
         blocked = (salted_join(_explode(undecided), claimed, ["alias"], "left_semi",
-                               spread_by="ord")
+                               spread_by="ord", hot=hot)
                    .select("ord").distinct())
         undecided = undecided.join(blocked, "ord", "left_anti").checkpoint(eager=True)
         if undecided.isEmpty():

@@ -77,7 +77,8 @@ def commission_backfill(spark: SparkSession, root: str, batch_size: int = 64) ->
         replace_table(plan.alias_index, f"{stage}/alias_index")
         index = spark.read.parquet(f"{stage}/alias_index")
         payments = plan.joined.select("*", F.lit(1).alias("sign"), F.lit(None).cast("timestamp_ntz").alias("version"))
-        replace_table(history.daily_sums(payments, index, plan.rates, plan.bands), f"{stage}/days")
+        days = history.daily_sums(payments, index, plan.rates, plan.bands, plan.hot_partners)
+        replace_table(days, f"{stage}/days")
         replace_table(history.with_months(spark.read.parquet(f"{stage}/days")), f"{stage}/sums")
         sums = spark.read.parquet(f"{stage}/sums")
         for number, some in enumerate(batches):

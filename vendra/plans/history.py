@@ -35,13 +35,16 @@ def _signed(amount: Column) -> Column:
     return F.when(F.col("sign") < 0, -amount).otherwise(amount)
 
 
-def daily_sums(payments: DataFrame, index: DataFrame, rates: DataFrame, bands: DataFrame) -> DataFrame:
+def daily_sums(payments: DataFrame, index: DataFrame, rates: DataFrame, bands: DataFrame,
+               hot_partners: list[int]) -> DataFrame:
     """Invoices and amounts per matched partner, ``version`` and day of payment.
 
     ``payments`` has invoice rows with ``paid_at``, ``sign`` and ``version``.  Amounts
-    are rounded per invoice before they are summed, as in the commission detail."""
+    are rounded per invoice before they are summed, as in the commission detail.
+    ``hot_partners`` are those to spread over several tasks (``joins.hot_keys``)."""
     owners = PR.with_rates(index.withColumnRenamed("alias", "partner"), rates).select("partner", *policy.SCHEDULES)
-    rows = salted_join(payments.where("paid_at IS NOT NULL"), owners, ["partner"], spread_by="invoice_no")
+    rows = salted_join(payments.where("paid_at IS NOT NULL"), owners, ["partner"],
+                       spread_by="invoice_no", hot=hot_partners)
     rows = PR.with_band(R.with_amounts(rows), bands).withColumn(FLAT, F.lit(policy.FLAT_ACCOUNT_RATE))
     for rate in POSSIBLE_RATES:
         rows = rows.withColumn(f"gross_{rate}", round_cents_exact(F.col("base_amount") * F.col(rate)))

@@ -26,6 +26,7 @@ from vendra.operators import merge as M
 from vendra.operators import payments as PAY
 from vendra.operators import pricing as PR
 from vendra.operators import reconcile as R
+from vendra.operators.joins import hot_keys
 from vendra.session import checkpoint_dir
 from vendra.plans.periods import Period, assign_months, assign_single
 from vendra.sources import sheets as S
@@ -124,6 +125,11 @@ class CommissionPlan:
     def valid_keys(self) -> DataFrame:
         return I.valid_invoice_keys(self.register)
 
+    @cached_property
+    def hot_partners(self) -> list[int]:
+        """Partners with so many valid invoices that joins must spread them."""
+        return hot_keys(self.valid_keys, ["partner"])
+
     @cached_property
     def paid_lines(self) -> DataFrame:
         return PAY.paid_filter(self.inputs.payment_ledger())

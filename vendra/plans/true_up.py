@@ -38,7 +38,8 @@ def commission_true_up(spark: SparkSession, root: str) -> DataFrame:
     index = spark.read.parquet(f"{folder}/_stage/alias_index")
     payments = R.invoice_payment_join(
         plan.valid_keys, PAY.payment_versions(plan.inputs.payment_ledger(), requests))
-    replace_table(history.daily_sums(payments, index, plan.rates, plan.bands), f"{folder}/_stage/days")
+    days = history.daily_sums(payments, index, plan.rates, plan.bands, plan.hot_partners)
+    replace_table(days, f"{folder}/_stage/days")
     replace_table(history.with_months(spark.read.parquet(f"{folder}/_stage/days")), f"{folder}/_stage/sums")
     sums = spark.read.parquet(f"{folder}/_stage/sums")
 
