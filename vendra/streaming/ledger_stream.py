@@ -5,7 +5,8 @@ be posted up to months after the payment they record, and every one counts.
 
 * :func:`payment_stream_commissions` keeps each invoice's latest payment in
   Spark's state store (one entry per invoice, updated as lines arrive) and
-  writes each micro-batch's updates under its batch id.  The commission
+  writes each micro-batch's updates under its batch id, merging older ones
+  so that a restart reads few folders.  The commission
   detail is then priced from the merged latest payments, so a late line
   that moves an invoice out of the period removes it, and volumes, rates
   and bands follow the final data.
@@ -31,6 +32,7 @@ from vendra.plans.periods import Period, assign_single
 from vendra.plans.pipeline import CommissionPlan
 from vendra.session import path_exists
 from vendra.sources.tables import PAYMENT_LEDGER, read_table, table_path
+from vendra.streaming.updates import MergedUpdates
 
 LATE_POSTING_DAYS = 30
 
@@ -60,25 +62,17 @@ def _run_to_end(query) -> None:
 
 def stream_latest_payments(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """Consume all available ledger lines; return the latest payment per invoice."""
-    paid = PAY.paid_filter(ledger_stream(spark, root))
-    latest = (paid.filter(F.col("invoice_no").isNotNull())
-              .groupBy("invoice_no").agg(F.max("paid_at").alias("paid_at")))
-    updates = f"{folder}/latest"
-
-    def write_updates(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch_id={batch_id}")
+    latest = PAY.latest_payment(PAY.paid_filter(ledger_stream(spark, root)))
+    # The newest update of an invoice carries its maximum; the latest of all updates is the same.
+    updates = MergedUpdates(spark, f"{folder}/latest", "invoice_no string, paid_at timestamp_ntz", PAY.latest_payment)
 
     query = (latest.writeStream.outputMode("update")
              .option("checkpointLocation", f"{folder}/checkpoint")
-             .foreachBatch(write_updates)
+             .foreachBatch(updates.write)
              .trigger(availableNow=True)
              .start())
     _run_to_end(query)
-    if not path_exists(spark, updates):
-        return spark.createDataFrame([], "invoice_no string, paid_at timestamp_ntz")
-    # The newest update of an invoice carries its maximum; max over batches is the same.
-    return (spark.read.parquet(updates).groupBy("invoice_no")
-            .agg(F.max("paid_at").alias("paid_at")))
+    return updates.read()
 
 
 def payment_stream_commissions(spark: SparkSession, root: str, period: Period) -> DataFrame:
