@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vendra.session import work_path
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _made: list[tuple[SparkSession, str]] = []
 
 
@@ -28,10 +30,18 @@ def staging_path(spark: SparkSession) -> str:
 
 
 def staged(df: DataFrame) -> DataFrame:
-    """``df`` written to a folder of its own and read back."""
-    path = staging_path(df.sparkSession)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written to a folder of its own and read back.
+
+    What was shuffled for it is deleted once it is written, so that a job of many
+    steps needs the disk of one."""
+    spark = df.sparkSession
+    path, before = staging_path(spark), spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _remove_all() -> None:
