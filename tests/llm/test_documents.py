@@ -80,6 +80,29 @@ def test_quality_verdicts(docs, empty):
     assert quality.with_verdicts(none, quality.group_limits(none)).count() == 0
 
 
+def test_limits_follow_each_group(spark):
+    """Against exact quantiles; made-up measures, with many symbols by nature in one source."""
+    rand = random.Random(3)
+    rows = []
+    for source, usual in (("news", 10), ("code", 150), (None, 40)):
+        for i in range(400):
+            symbols = 0 if i % 4 == 0 else 5 * usual if i % 40 == 1 else max(1, round(rand.gauss(usual, usual / 10)))
+            rows.append((len(rows), "en", source, 200, 1000 + rand.randint(-99, 99), symbols, 0, 0, 20))
+    names = "id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long"
+    measured = spark.createDataFrame(rows, names)
+    limits = {r._k1.v: r.symbol_ratio_high for r in quality.group_limits(measured, wider_rows=0).collect()}
+    verdicts = {r.id: r.kept for r in quality.with_verdicts(measured, quality.group_limits(measured, wider_rows=0)).collect()}
+    for source in ("news", "code", None):
+        ratios = {r[0]: r[5] / r[4] for r in rows if r[2] == source}
+        shown = sorted(x for x in ratios.values() if x)
+        outer, inner = (shown[math.ceil(q * len(shown)) - 1] for q in (0.05, 0.25))
+        assert limits[source] == pytest.approx(inner + quality.REACH * max(inner - outer, 0.05 * inner))
+        for i, ratio in ratios.items():
+            assert verdicts[i] == (ratio <= limits[source])
+        assert sum(not verdicts[i] for i in ratios) == 10
+    assert limits["news"] < limits[None] < limits["code"]
+
+
 def test_limits_change_smoothly_as_a_source_grows(spark):
     def highest(n):
         rows = spark.range(1000 + n).selectExpr(

@@ -3,9 +3,9 @@
 Each document gets a few text measures.  Two base rules reject texts of under
 ten words and texts that mostly repeat their own word sequences.  The other
 limits are not fixed: for every language and source, quantile sketches of the
-measures give a middle range, and a document is rejected when one of its
-measures lies far outside the range of its own group.  The sketches merge
-across partitions, so no group is ever gathered in one place.
+measures tell how much is normal there, and a document is rejected when one of
+its measures lies far beyond that.  The sketches merge across partitions, so no
+group is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -26,26 +26,40 @@ MAX_REPEAT_PERCENT = 20
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
+OUTER, INNER = 0.05, 0.25
+REACH = 6.0
+LEAST_WIDTH = 0.05
+
+
 @dataclass(frozen=True)
 class Fence:
-    """Limits of one ratio: its group's quartiles, widened by ``reach`` times
-    their distance, of which at least ``least_spread`` is assumed."""
+    """Limits of one ratio, set by the documents of a group in which it is not zero.
+
+    Bad documents mostly lie high, so the low side tells what is normal: from its
+    ``INNER`` quantile, the limit is ``REACH`` times as far as the ``OUTER`` one.
+    With normally distributed values, that is 5.2 standard deviations above their
+    mean.  Where values are all alike, ``LEAST_WIDTH`` of them is taken as the width.
+    ``lower`` sets a limit as far below, too."""
 
     name: str
     top: str
     bottom: str
-    least_spread: float
     lower: bool = False
-    reach: float = 3.0
 
     def ratio(self) -> Column:
         return F.when(F.col(self.bottom) > 0, F.col(self.top) / F.col(self.bottom))
 
+    def limits(self) -> list[Column]:
+        outer, inner = F.col(f"{self.name}_q0"), F.col(f"{self.name}_q1")
+        reach = REACH * F.greatest(inner - outer, LEAST_WIDTH * inner)
+        return [(inner - reach if self.lower else F.lit(None).cast("double")).alias(f"{self.name}_low"),
+                (inner + reach).alias(f"{self.name}_high")]
+
 
 FENCES = (
-    Fence("symbol_ratio", "n_symbols", "word_chars", least_spread=0.01),
-    Fence("dup_line_ratio", "n_dup_lines", "n_lines", least_spread=0.15),
-    Fence("word_length", "word_chars", "n_words", least_spread=1.0, lower=True),
+    Fence("symbol_ratio", "n_symbols", "word_chars"),
+    Fence("dup_line_ratio", "n_dup_lines", "n_lines"),
+    Fence("word_length", "word_chars", "n_words", lower=True),
 )
 
 
@@ -116,31 +130,31 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
                  wider_rows: int = 100) -> DataFrame:
     """Limits per language and source, from merged quantile sketches.
 
-    A language's quartiles are averaged with those of the whole table, and a
+    A language's quantiles are averaged with those of the whole table, and a
     group's with those of its language.  The wider ones weigh as much as
     ``wider_rows`` documents, so limits change smoothly as a group grows.  Null
     keys form groups of their own.  Returns the keys (as ``_k0``, ``_k1``), and
-    ``<name>_low`` and ``<name>_high`` per ratio.
+    ``<name>_low`` and ``<name>_high`` per ratio, null where no document has any of it.
     """
     ids = [f"_k{i}" for i in range(len(keys))]
     rows = measured.select(*(F.struct(F.col(f"`{k}`").alias("v")).alias(i) for k, i in zip(keys, ids)),
-                           *(f.ratio().alias(f.name) for f in FENCES))
+                           *(F.when(f.ratio() > 0, f.ratio()).alias(f.name) for f in FENCES))
     levels = rows.rollup(*ids).agg(
-        F.grouping_id().alias("_level"), F.count("*").alias("_n"),
-        *(F.percentile_approx(f.name, [0.25, 0.75], 1000).alias(f.name) for f in FENCES))
-    columns = [f"{f.name}_q{i}" for f in FENCES for i in (0, 1)]
-    quartiles = staged(levels.select(*ids, "_level", "_n", *(
+        F.grouping_id().alias("_level"), *(F.count(f.name).alias(f"{f.name}_n") for f in FENCES),
+        *(F.percentile_approx(f.name, [OUTER, INNER], 1000).alias(f.name) for f in FENCES))
+    columns = {f"{f.name}_q{i}": f"{f.name}_n" for f in FENCES for i in (0, 1)}
+    quantiles = staged(levels.select(*ids, "_level", *(f"{f.name}_n" for f in FENCES), *(
         F.get(f.name, F.lit(i)).alias(f"{f.name}_q{i}") for f in FENCES for i in (0, 1))))
-    table = quartiles.where(F.col("_level") == 2 ** len(ids) - 1).first()
-    share = F.col("_n") / (F.col("_n") + F.lit(wider_rows))
+    table = quantiles.where(F.col("_level") == 2 ** len(ids) - 1).first()
 
     def blended(column: str, wide: Column) -> Column:
-        own = F.col(column)
+        own, rows = F.col(column), F.col(columns[column])
+        share = F.try_divide(rows, rows + wider_rows)
         return F.coalesce(share * own + (1 - share) * wide, own, wide).alias(column)
 
     wider = None
     for depth in range(1, len(ids) + 1):
-        own = quartiles.where(F.col("_level") == 2 ** (len(ids) - depth) - 1)
+        own = quantiles.where(F.col("_level") == 2 ** (len(ids) - depth) - 1)
         if wider is None:
             wide = {c: F.lit(table[c] if table else None).cast("double") for c in columns}
         else:
@@ -149,14 +163,7 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
                                         *(F.col(c).alias(f"w_{c}") for c in columns)), match)
             wide = {c: F.col(f"w_{c}") for c in columns}
         wider = own.select(*ids, *(blended(c, wide[c]) for c in columns))
-    return wider.select(*ids, *(c for f in FENCES for c in _limits(f)))
-
-
-def _limits(f: Fence) -> list[Column]:
-    low, high = F.col(f"{f.name}_q0"), F.col(f"{f.name}_q1")
-    reach = f.reach * F.greatest(high - low, F.lit(f.least_spread))
-    return [(low - reach if f.lower else F.lit(None).cast("double")).alias(f"{f.name}_low"),
-            (high + reach).alias(f"{f.name}_high")]
+    return wider.select(*ids, *(limit for f in FENCES for limit in f.limits()))
 
 
 def with_verdicts(measured: DataFrame, limits: DataFrame,
