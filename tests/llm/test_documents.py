@@ -217,7 +217,9 @@ def test_repeats_are_removed(docs, texts, empty, most_runs):
     assert repeats.without_repeats(empty).count() == 0
 
 
-def test_language_scores(docs, texts, empty):
+@pytest.mark.parametrize("frequent", [scoring.FREQUENT, 100])
+def test_language_scores(docs, texts, empty, monkeypatch, frequent):
+    monkeypatch.setattr(scoring, "FREQUENT", frequent)
     rows = docs.dropDuplicates(["doc_id"])
     found = {i: [w.lower() for w in WORD.findall(t)] for i, t in texts.items()}
     counts = Counter(tuple(w[i - n + 1:i + 1]) for w in found.values() for n in (1, 2, 3) for i in range(n - 1, len(w)))

@@ -1,76 +1,102 @@
 """Language-model scores of documents, from n-gram counts over all of them.
 
 Stupid backoff gives a word the share of its n-gram among those with the same
-beginning, or else 0.4 times its score with a beginning one word shorter.  The
-counts are tables partitioned by the n-gram's hash, and every word is joined to
-them once per order.  Each word is scored by the rest of the table: its own
-occurrence is taken off all counts, so a text without likeness elsewhere scores
-low although its words were counted.
+beginning, or else 0.4 times its score with a beginning one word shorter.  Each
+word is scored by the rest of the table: its own occurrence is taken off all
+counts, so a text without likeness elsewhere scores low although its words were
+counted.
+
+An n-gram that occurs once tells nothing then, so the count tables hold the
+others alone.  Every n-gram there is scored once, as what it adds to the
+logarithm that the next shorter one gives.  A document's score is the sum over
+all its n-grams of what they add, which takes one join of narrow rows.
 """
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vendra.llm.staging import staged
 from vendra.llm.words import words
 
-BACKOFF = 0.4
+BACKOFF = math.log(0.4)
+UNSEEN = 0.5  # occurrences that a word seen nowhere else counts for
+FREQUENT = 50_000  # an n-gram with more than this part of all words is frequent, so there are fewer than this of each order
+SLICES = 4  # of the documents, joined one after the other to need less disk at a time
 
 
-def _grams(docs: DataFrame, key: str, text: str, order: int) -> DataFrame:
-    """``key``, ``grams1`` and so on: per word, the hash of the n-gram it ends."""
-    rows = docs.select(F.col(f"`{key}`").alias("key"), F.transform(
-        words(F.col(f"`{text}`")), lambda w: F.xxhash64(F.lower(w))).alias("grams1"))
-    for n in range(2, order + 1):
-        before = F.concat(F.array(F.lit(None).cast("long")), F.slice(f"grams{n - 1}", F.lit(1), F.greatest(F.size("grams1") - 1, F.lit(0))))
-        rows = rows.withColumn(f"grams{n}", F.slice(F.zip_with(before, "grams1", lambda a, b: F.when(
-            a.isNotNull(), F.xxhash64(a, b))), F.lit(1), F.size("grams1")))
-    return rows
+def _gram(n: int, last: Column) -> Column:
+    """Hash of the ``n`` words up to place ``last`` of ``words``."""
+    word = F.get("words", last)
+    return word if n == 1 else F.xxhash64(_gram(n - 1, last - 1), word)
+
 
+def _places(rows: DataFrame) -> DataFrame:
+    return rows.select("key", "words", F.posexplode("words").alias("at", "word"))
 
-def _positions(grams: DataFrame, order: int) -> DataFrame:
-    """One row per word, with its n-grams ``g1``... and those of the word before it, ``p1``..."""
-    names = [f"grams{n}" for n in range(1, order + 1)]
-    each = grams.select("key", *names, F.posexplode("grams1").alias("at", "g1"))
-    return each.select("key", "at", "g1", *(F.get(f"grams{n}", F.col("at")).alias(f"g{n}") for n in range(2, order + 1)),
-                       *(F.get(f"grams{n}", F.col("at") - 1).alias(f"p{n}") for n in range(1, order)))
 
+def _table(rows: DataFrame, n: int, shorter: DataFrame | None, total: int) -> DataFrame:
+    """``gram``, ``count``, ``rest`` (the n-gram without its first word), ``score``
+    and ``adds`` of the n-grams that occur more than once."""
+    others = F.col("count") - 1
+    if shorter is None:
+        counts = _places(rows).groupBy(F.col("word").alias("gram")).agg(F.count("*").alias("count")).where("count > 1")
+        return staged(counts.select("gram", "count", F.lit(None).cast("long").alias("rest"),
+                                    F.log(others / F.lit(float(total - 1))).alias("score"), F.log(others / UNSEEN).alias("adds")))
+    places = _places(rows).where(F.col("at") >= n - 1)
+    counts = places.groupBy(_gram(n - 1, F.col("at") - 1).alias("start"), "word").agg(F.count("*").alias("count")).where("count > 1")
+    starts = shorter.select(F.col("gram").alias("start"), F.col("count").alias("starts"), F.col("rest").alias("start_rest"))
+    rest = F.col("word") if n == 2 else F.xxhash64("start_rest", "word")
+    scored = counts.join(starts, "start").select(
+        F.xxhash64("start", "word").alias("gram"), "count", rest.alias("rest"), F.log(others / (F.col("starts") - 1)).alias("score"))
+    backed = shorter.select(F.col("gram").alias("rest"), F.col("score").alias("otherwise"))
+    return staged(scored.join(backed, "rest").select(
+        "gram", "count", "rest", "score", (F.col("score") - BACKOFF - F.col("otherwise")).alias("adds")))
 
-def _counts(grams: DataFrame, n: int) -> DataFrame:
-    """Hash and count of the n-grams that occur more than once."""
-    gram = grams.select(F.explode(f"grams{n}").alias("gram")).where("gram IS NOT NULL")
-    return gram.groupBy("gram").agg(F.count("*").alias("count")).where("count > 1")
+
+def _added(rows: DataFrame, order: int, tables: DataFrame, total: int) -> DataFrame:
+    """Per key, what its n-grams add.  Frequent n-grams are joined where the text is
+    read, so none of those that are shuffled has many rows."""
+    at = F.col("at")
+    grams = _places(rows).select("key", F.explode(F.array(
+        *(F.when(at >= n - 1, _gram(n, at)) for n in range(1, order + 1)))).alias("gram")).where("gram IS NOT NULL")
+    frequent = F.col("count") * FREQUENT > total
+    common = F.broadcast(tables.where(frequent).select("gram", "adds"))
+    near = grams.join(common, "gram").groupBy("key").agg(F.sum("adds").alias("added"))
+    far = grams.join(common, "gram", "left_anti").join(tables.where(~frequent).select("gram", "adds"), "gram")
+    return near.unionByName(far.groupBy("key").agg(F.sum("adds").alias("added")))
 
 
 def scores(docs: DataFrame, order: int = 2, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``log_score`` (sum of the words' natural logarithms)
-    and ``mean_log_score`` of every row with a word.
+    and ``mean_log_score`` of every row.
 
     Null and blank texts have no words, and so a count and sum of 0 and a null
-    mean.  Rows with equal keys are scored as one document.
+    mean.  Rows with equal keys are scored as one document.  An empty table gives
+    no rows.
     """
-    grams = _grams(docs, key, text, order)
-    total = grams.agg(F.sum(F.size("grams1"))).first()[0] or 0
-    rows = _positions(grams, order).select("*", F.lit(1.0).alias("weight"), F.lit(None).cast("double").alias("top"),
-                                           F.lit(None).cast("double").alias("score"))
-    top, score = F.col("top"), F.col("score")
-    for n in range(order, 0, -1):
-        counts = _counts(grams, n)
-        below: Column = F.col(f"p{n}") if n < order else F.lit(None).cast("long")
-        wanted = F.when(score.isNull(), F.when(top.isNotNull(), below).otherwise(F.col(f"g{n}")))
-        # Rows that want no count get a key of their own, to be spread over all tasks.
-        rows = rows.withColumn("gram", F.coalesce(wanted, F.xxhash64("key", "at"))).withColumn("asks", wanted.isNotNull())
-        seen = F.when(F.col("asks"), F.col("count") - 1).cast("double")
-        missed = F.col("asks") & top.isNull() & F.col("count").isNull()
-        rows = rows.join(counts, "gram", "left").select(
-            "key", "at", *(f"{x}{m}" for m in range(1, n) for x in "gp"),
-            F.when(missed & F.lit(n > 1), F.col("weight") * BACKOFF).otherwise(F.col("weight")).alias("weight"),
-            F.when(top.isNull(), seen).otherwise(top).alias("top"),
-            F.when(score.isNull() & top.isNotNull(), F.col("weight") * top / seen).otherwise(score).alias("score"))
-    whole = F.col("weight") * F.coalesce("top", F.lit(0.5)) / F.lit(float(max(total - 1, 1)))
-    summed = rows.groupBy("key").agg(F.count("*").alias("n_words"), F.sum(F.log(F.coalesce("score", whole))).alias("log_score"))
+    chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    hashed = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("words")
+    rows = chosen.select("key", hashed)
+    sizes = staged(rows.select("key", F.size("words").cast("long").alias("n")))
+    total = max(sizes.agg(F.sum("n")).first()[0] or 0, 2)
+    tables = [_table(rows, 1, None, total)]
+    for n in range(2, order + 1):
+        tables.append(_table(rows, n, tables[-1], total))
+    every = reduce(DataFrame.unionByName, tables)
+    part = F.pmod(F.xxhash64("key", F.char_length("text")), F.lit(SLICES))
+    added = reduce(DataFrame.unionByName, (
+        staged(_added(chosen.where(part == i).select("key", hashed), order, every, total)) for i in range(SLICES)))
+    unseen = F.col("n") * math.log(UNSEEN / (total - 1))
+    for n in range(2, order + 1):
+        unseen += BACKOFF * F.greatest(F.col("n") - (n - 1), F.lit(0))
+    parts = sizes.select("key", "n", unseen.alias("added")).unionByName(added.select("key", F.lit(0).cast("long").alias("n"), "added"))
+    summed = parts.groupBy("key").agg(F.sum("n").alias("n_words"), F.sum("added").alias("log_score"))
     ids = docs.select(F.col(f"`{key}`").alias("id"))
-    return ids.join(summed, ids["id"].eqNullSafe(summed["key"]), "left").select(
-        F.col("id").alias(key), F.coalesce("n_words", F.lit(0)).alias("n_words"),
-        F.coalesce("log_score", F.lit(0.0)).alias("log_score"), (F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
+    return ids.join(summed, ids["id"].eqNullSafe(summed["key"])).select(
+        F.col("id").alias(key), "n_words", "log_score",
+        F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
