@@ -82,15 +82,16 @@ def scores(docs: DataFrame, order: int = 2, key: str = "doc_id", text: str = "te
     chosen = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     hashed = F.transform(words(F.lower("text")), lambda w: F.xxhash64(w)).alias("words")
     rows = chosen.select("key", hashed)
+    rows = staged(chosen.select("key", "text", hashed).select("key", F.char_length("text").alias("chars"), "words"))
     sizes = staged(rows.select("key", F.size("words").cast("long").alias("n")))
     total = max(sizes.agg(F.sum("n")).first()[0] or 0, 2)
     tables = [_table(rows, 1, None, total)]
     for n in range(2, order + 1):
         tables.append(_table(rows, n, tables[-1], total))
     every = reduce(DataFrame.unionByName, tables)
-    part = F.pmod(F.xxhash64("key", F.char_length("text")), F.lit(SLICES))
+    part = F.pmod(F.xxhash64("key", "chars"), F.lit(SLICES))
     added = reduce(DataFrame.unionByName, (
-        staged(_added(chosen.where(part == i).select("key", hashed), order, every, total)) for i in range(SLICES)))
+        staged(_added(rows.where(part == i), order, every, total)) for i in range(SLICES)))
     unseen = F.col("n") * math.log(UNSEEN / (total - 1))
     for n in range(2, order + 1):
         unseen += BACKOFF * F.greatest(F.col("n") - (n - 1), F.lit(0))
