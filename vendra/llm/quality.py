@@ -126,10 +126,16 @@ def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
                         _repeated_words("_order").cast("long").alias("n_repeat_words"))
 
 
+def _base_failed() -> Column:
+    n, repeated = F.col("n_words"), F.col("n_repeat_words")
+    return (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
+
+
 def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source"),
                  wider_rows: int = 100) -> DataFrame:
     """Limits per language and source, from merged quantile sketches.
 
+    Documents that fail the base rules do not count.
     A language's quantiles are averaged with those of the whole table, and a
     group's with those of its language.  The wider ones weigh as much as
     ``wider_rows`` documents, so limits change smoothly as a group grows.  Null
@@ -137,7 +143,7 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
     ``<name>_low`` and ``<name>_high`` per ratio, null where no document has any of it.
     """
     ids = [f"_k{i}" for i in range(len(keys))]
-    rows = measured.select(*(F.struct(F.col(f"`{k}`").alias("v")).alias(i) for k, i in zip(keys, ids)),
+    rows = measured.where(~_base_failed()).select(*(F.struct(F.col(f"`{k}`").alias("v")).alias(i) for k, i in zip(keys, ids)),
                            *(F.when(f.ratio() > 0, f.ratio()).alias(f.name) for f in FENCES))
     levels = rows.rollup(*ids).agg(
         F.grouping_id().alias("_level"), *(F.count(f.name).alias(f"{f.name}_n") for f in FENCES),
@@ -169,8 +175,7 @@ def group_limits(measured: DataFrame, keys: tuple[str, ...] = ("lang", "source")
 def with_verdicts(measured: DataFrame, limits: DataFrame,
                   keys: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Add ``base_failed`` and ``kept`` to rows of :func:`with_measures`."""
-    n, repeated = F.col("n_words"), F.col("n_repeat_words")
-    failed = (n < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n)
+    failed = _base_failed()
     outside = reduce(lambda a, b: a | b, (
         F.coalesce(f.ratio() > F.col(f"{f.name}_high"), F.lit(False))
         | F.coalesce(f.ratio() < F.col(f"{f.name}_low"), F.lit(False)) for f in FENCES))
