@@ -239,6 +239,13 @@ def test_language_scores(docs, texts, empty, monkeypatch, frequent):
     assert scoring.scores(empty).count() == 0
 
 
+def test_a_chunk_asks_once_for_each_n_gram(spark):
+    rows = spark.createDataFrame([(i, [7] * 50) for i in range(20)], "key long, words array<long>").coalesce(1)
+    chunks = staged(scoring._chunks(rows, 1000))
+    answers = [r for i in range(scoring.SLICES) for r in scoring._counts(chunks, 3, i, 3).collect()]
+    assert sorted(total for r in answers for total in r.totals) == [960, 980, 1000]
+
+
 def test_scrambled_common_pairs_score_lower(spark, tmp_path):
     texts = ["p m q"] * 20 + ["r m s"] * 20 + ["p m s"]
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
