@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendra.functions.cols import ColumnOrName, as_col
-from vendra.functions.text import strip
+from vendra.functions.text import quick_strip
 
 _DAY_MICROS = 86_400_000_000
 LARGEST_AGE = 2 ** 31 - 1  # of accounts with an absurd start year
@@ -30,9 +30,9 @@ _CLOCK_SHAPE = "9999-99-99 99:99:99"
 
 
 def parse_text_timestamp(c: ColumnOrName) -> Column:
-    """Parse a register date text into a local timestamp, NULL when invalid.
+    """Parse a trimmed register date text into a local timestamp, NULL when invalid.
 
-    Accepted layouts of the trimmed text, tried in this order:
+    Accepted layouts, tried in this order:
     ``yyyy-MM-dd HH:mm:ss``, ``yyyy-MM-dd``, ``d/M/yyyy``, ``yyyy-M-d``,
     ``d-M-yyyy`` and ``yyyy/M/d`` (day and month with one or two digits,
     years with four).  Impossible calendar dates such as 31/02/2025 and any
@@ -42,7 +42,7 @@ def parse_text_timestamp(c: ColumnOrName) -> Column:
     replaced by 9), so only the matching built-in parser runs, and no
     longer digit run can slip through a lenient pattern.
     """
-    t = strip(c)
+    t = as_col(c)
     shape = F.translate(t, "0123456789", "9999999999")
     day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
     clock = [F.substring(t, i, 2).cast("int") for i in (12, 15, 18)]
@@ -55,8 +55,13 @@ def parse_text_timestamp(c: ColumnOrName) -> Column:
 
 
 def with_text_timestamps(df: DataFrame, columns: dict[str, ColumnOrName]) -> DataFrame:
-    """Add timestamp columns parsed with :func:`parse_text_timestamp`."""
-    return df.withColumns({name: parse_text_timestamp(text) for name, text in columns.items()})
+    """Add timestamp columns parsed with :func:`parse_text_timestamp`.
+
+    Texts are trimmed in a step of their own, as parsing refers to them many times.
+    """
+    trimmed = {f"_trimmed_{name}": quick_strip(text) for name, text in columns.items()}
+    parsed = {name: parse_text_timestamp(f"_trimmed_{name}") for name in columns}
+    return df.withColumns(trimmed).withColumns(parsed).drop(*trimmed)
 
 
 def floor_days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -21,6 +21,22 @@ def strip(c: ColumnOrName) -> Column:
     return F.btrim(as_col(c), F.lit(WHITE_SPACE))
 
 
+def quick_strip(c: ColumnOrName) -> Column:
+    """:func:`strip` for large tables whose texts seldom need it.
+
+    Looking at both ends costs a fraction of trimming, so only texts that begin or
+    end with something else than a printable ASCII character are trimmed.
+    """
+    col = as_col(c)
+    return F.when(col.rlike("^[^!-~]|[^!-~]$"), strip(col)).otherwise(col)
+
+
+def is_text(c: ColumnOrName, value: str) -> Column:
+    """Whether the trimmed text is ``value``; only texts that contain more than it are trimmed."""
+    col = as_col(c)
+    return (col == value) | (col.contains(value) & (strip(col) == value))
+
+
 def blank_to_null(c: ColumnOrName) -> Column:
     """NULL for an empty string, the value otherwise."""
     return F.nullif(as_col(c), F.lit(""))

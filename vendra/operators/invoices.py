@@ -2,34 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vendra import policy
+from vendra.functions.cols import ColumnOrName
 from vendra.functions.dates import with_text_timestamps
 from vendra.functions.numbers import parse_decimal, to_money
-from vendra.functions.text import strip, strip_or_null
+from vendra.functions.text import blank_to_null, is_text, quick_strip, strip, strip_or_null
 
 INVOICE_COLUMNS = ("invoice_no", "partner", "invoiced_at", "due_at", "status", "cfdi_status",
                    "sat_status", "total")
 
 
+def partner_key(c: ColumnOrName) -> Column:
+    """The partner's name trimmed and upper-cased, NULL when blank."""
+    return F.upper(blank_to_null(quick_strip(c)))
+
+
 def invoice_keys(register: DataFrame) -> DataFrame:
     """Register lines with trimmed keys and statuses; dates and total still text.
 
-    Trimming is cheap; parsing is not.  Jobs that keep only some lines (the
-    fiscally valid ones paid in a period) filter and join on this form and
-    parse only the lines they keep, with :func:`parse_values`.
+    Parsing is costly, and so is trimming names.  Jobs that keep only some lines
+    (the fiscally valid ones paid in a period) filter and join on this form and
+    parse only the lines they keep, with :func:`parse_values`.  For them,
+    ``_partner_text`` holds the partner as written.
     """
     return register.select(
-        strip_or_null("invoice_no").alias("invoice_no"),
-        F.upper(strip_or_null("partner")).alias("partner"),
-        strip("invoiced_at").alias("_invoiced_text"),
-        strip("due_at").alias("_due_text"),
+        blank_to_null(quick_strip("invoice_no")).alias("invoice_no"),
+        partner_key("partner").alias("partner"),
+        F.col("partner").alias("_partner_text"),
+        F.col("invoiced_at").alias("_invoiced_text"),
+        F.col("due_at").alias("_due_text"),
         strip_or_null("status").alias("status"),
         strip_or_null("cfdi_status").alias("cfdi_status"),
         strip_or_null("sat_status").alias("sat_status"),
-        strip("total").alias("_total_text"),
+        F.col("total").alias("_total_text"),
     )
 
 
@@ -40,7 +48,7 @@ def parse_values(keyed: DataFrame, due_date: bool = True) -> DataFrame:
         dates["due_at"] = "_due_text"
     parsed = with_text_timestamps(keyed, dates)
     total = F.coalesce(parse_decimal("_total_text"), F.lit(0.0)).alias("total")
-    return parsed.drop("_invoiced_text", "_due_text").withColumn("total", total) \
+    return parsed.drop("_partner_text", "_invoiced_text", "_due_text").withColumn("total", total) \
         .drop("_total_text")
 
 
@@ -72,9 +80,10 @@ def valid_invoices(register: DataFrame) -> DataFrame:
 
 def valid_invoice_keys(register: DataFrame) -> DataFrame:
     """Fiscally valid register lines with a number, dates and total not yet parsed."""
-    keyed = invoice_keys(register.select("invoice_no", "partner", "invoiced_at", "due_at",
-                                         "status", "cfdi_status", "sat_status", "total"))
-    return fiscal_filter(keyed).filter(F.col("invoice_no").isNotNull())
+    valid = register.filter(is_text("status", policy.INVOICE_REGISTERED)
+                            & is_text("cfdi_status", policy.CFDI_SIGNED)
+                            & is_text("sat_status", policy.SAT_VALIDATED))
+    return invoice_keys(valid).filter(F.col("invoice_no").isNotNull())
 
 
 def parse_issues(register: DataFrame) -> DataFrame:

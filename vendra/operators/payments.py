@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vendra import policy
-from vendra.functions.text import strip, strip_or_null
+from vendra.functions.text import blank_to_null, is_text, quick_strip
 
 
 def is_paid():
-    return strip("status") == policy.LEDGER_PAID
+    return is_text("status", policy.LEDGER_PAID)
 
 
 def paid_filter(ledger: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def paid_filter(ledger: DataFrame) -> DataFrame:
     invoices stays one value that matches neither.
     """
     return ledger.filter(is_paid()).select(
-        "line_id", strip_or_null("invoice_no").alias("invoice_no"), "paid_at")
+        "line_id", blank_to_null(quick_strip("invoice_no")).alias("invoice_no"), "paid_at")
 
 
 def latest_payment(paid: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def payment_versions(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """
     times = requests.select(F.array_sort(F.collect_set("requested_at"))).scalar()
     lines = ledger.filter(is_paid()).select(
-        strip_or_null("invoice_no").alias("invoice_no"), "paid_at", "posted_at", times.alias("times"))
+        blank_to_null(quick_strip("invoice_no")).alias("invoice_no"), "paid_at", "posted_at", times.alias("times"))
     version = F.get(F.filter("times", lambda t: t >= F.col("posted_at")), F.lit(0))
     newest = (lines.filter(F.col("invoice_no").isNotNull() & F.col("paid_at").isNotNull())
               .groupBy("invoice_no", version.alias("version")).agg(F.max("paid_at").alias("paid_at")))
@@ -61,7 +61,7 @@ def payment_date_range(paid: DataFrame) -> DataFrame:
 
 def unknown_references(paid: DataFrame, register: DataFrame) -> DataFrame:
     """Paid lines whose invoice cell is blank or names no register invoice."""
-    numbers = (register.select(strip_or_null("invoice_no").alias("invoice_no"))
+    numbers = (register.select(blank_to_null(quick_strip("invoice_no")).alias("invoice_no"))
                .filter(F.col("invoice_no").isNotNull()).distinct())
     blank = paid.filter(F.col("invoice_no").isNull())
     unknown = paid.filter(F.col("invoice_no").isNotNull()).join(numbers, "invoice_no", "left_anti")

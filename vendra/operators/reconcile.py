@@ -21,15 +21,15 @@ def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame) -> DataFrame:
     """Each valid invoice row with its invoice's latest payment time.
 
     Takes valid register lines whose dates and total are still text
-    (:func:`vendra.operators.invoices.valid_invoice_keys`) and parses them
-    after the join, so lines without a payment (or outside a period) are
-    never parsed.  Further columns of ``latest`` are kept.  Repeated invoice rows each appear with their own total;
+    (:func:`vendra.operators.invoices.valid_invoice_keys`).  Partners are trimmed
+    and the texts parsed after the join, so neither is done for lines without a
+    payment (or outside a period).  Further columns of ``latest`` are kept.  Repeated invoice rows each appear with their own total;
     invoices without a paid line drop out.  Both sides are hash-partitioned
     on the invoice number, which is close to unique, so the join has no hot
     key.
     """
-    keys = valid_keys.select("invoice_no", "partner", "_invoiced_text", "_total_text")
-    joined = keys.join(latest, "invoice_no")
+    keys = valid_keys.select("invoice_no", "_partner_text", "_invoiced_text", "_total_text")
+    joined = keys.join(latest, "invoice_no").withColumn("partner", I.partner_key("_partner_text"))
     return I.parse_values(joined.withColumn("_due_text", F.lit(None).cast("string")),
                           due_date=False).select("invoice_no", "partner", "invoiced_at",
                                                  "total", *(c for c in latest.columns if c != "invoice_no"))
