Source intake: write the snapshot store in many tasks

Symptom: In source_intake one task runs far longer than all others, and longer with every upload folder.
Evidence: Each stored snapshot is a file of its own, but the snapshots are so few bytes that one task got them all: 159 files took it 5.4 s, while the other tasks took 0.4 s at most.
Fix: Snapshots are dealt out evenly, 16 files to a task, so the number of tasks grows with the number of snapshots.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 186 -> 205 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 38 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 503 -> 488 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.01 GB, longest task 236 -> 2 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 226 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 42 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -108,6 +108,6 @@ def source_intake(spark: SparkSession, root: str) -> DataFrame:
         actions = run.write(MF.snapshot_actions(classified), "actions")
         _report_missing(run, classified, accepted_only=True)
         current = run.write(MF.source_intake(classified), "current")
-        MF.write_snapshots(actions, f"{folder}/snapshots")
+        MF.write_snapshots(MF.spread_snapshots(actions), f"{folder}/snapshots")
     return current.select(
         "folder", "source", "path", "modified_at", "size", "canonical_name", "uploads")

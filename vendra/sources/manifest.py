@@ -9,6 +9,8 @@ aggregation per (folder, source).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,9 @@ from vendra import policy
 
 ALL_SOURCES = tuple(src for _, src in policy.SOURCE_PREFIXES)
 
+# Stored snapshots that one task writes; each is a file in a folder of its own.
+SNAPSHOTS_PER_TASK = 16
+
 
 def folder_of(path: Column) -> Column:
     return F.substring_index(path, "/", 1)
@@ -107,6 +112,16 @@ def snapshot_actions(classified: DataFrame) -> DataFrame:
                          "modified_at", "size")
 
 
+def spread_snapshots(actions: DataFrame) -> DataFrame:
+    """Deal snapshots out evenly, so that many tasks write them.
+
+    A snapshot is one short row but takes a whole file, so partitions sized by their
+    bytes would leave all files to one task.  ``actions`` is read twice and should be
+    stored.
+    """
+    return actions.repartition(max(1, math.ceil(actions.count() / SNAPSHOTS_PER_TASK)))
+
+
 def write_snapshots(actions: DataFrame, store: str) -> None:
     """Store each snapshot under its folder and canonical name.
 
