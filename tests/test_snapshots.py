@@ -44,3 +44,10 @@ def test_intake_writes_snapshots_in_many_tasks(spark, uploads):
     taken = jobs.source_intake(spark, uploads).collect()
     assert {r.folder: r.uploads for r in taken} == {folder: n + 1 for folder, n in NEWEST.items()}
     check_store(spark, uploads)
+
+
+def test_replacing_writes_snapshots_in_many_tasks(spark, uploads):
+    actions = jobs.snapshot_replace(spark, uploads).collect()
+    assert {r.folder: (r.action, r.uploads) for r in actions} == {
+        folder: ("replaced", n + 1) for folder, n in NEWEST.items()}
+    check_store(spark, uploads)

Snapshot replacement: write in many tasks and read the listing once

Symptom: In snapshot_replace one task runs far longer than all others, and longer with every upload folder.
Evidence: One task summed up the uploads and wrote all snapshot files: 159 files took it 5.9 s, while the next longest task took 1.7 s. The listing was then read and summed up again for the result.
Fix: The summed-up uploads are checkpointed, dealt out evenly to the writing tasks, 16 files to each, and returned from there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 117 -> 137 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 22 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 278 -> 339 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.01 -> 0.00 GB, longest task 140 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 114 -> 138 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 25 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -12,6 +12,7 @@ from vendra.operators import catalog as C
 from vendra.operators import invoices as I
 from vendra.plans.outputs import Publication, output_space
 from vendra.plans.pipeline import CommissionPlan
+from vendra.session import checkpoint_dir
 from vendra.sources import manifest as MF
 from vendra.sources import sheets as S
 
@@ -89,8 +90,9 @@ def snapshot_replace(spark: SparkSession, root: str) -> DataFrame:
     """Apply accepted uploads to the snapshot store; report created or replaced."""
     classified = MF.classify(CommissionPlan(spark, root).inputs.file_manifest())
     folder = intake_folder(spark, root)
-    actions = MF.snapshot_actions(classified)
-    MF.write_snapshots(actions, f"{folder}/snapshots")
+    checkpoint_dir(spark)
+    actions = MF.snapshot_actions(classified).checkpoint(eager=True)  # counted, written and returned
+    MF.write_snapshots(MF.spread_snapshots(actions), f"{folder}/snapshots")
     return actions.select("folder", "canonical_name", "path", "action", "uploads")
 
 
