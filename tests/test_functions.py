@@ -83,12 +83,12 @@ def test_numbers(spark):
 
 def test_text_dates(spark):
     texts = ["3/4/2025", "2025-04-03", "03-04-2025", "2025/4/3", "31/02/2025", "pendiente",
-             " 2025-04-03 10:11:12 ", "2025-4-3 10:00:00", None, "2025-04-03 24:00:00"]
+             " 2025-04-03 10:11:12 ", "2025-4-3 10:00:00", None, "2025-04-03 24:00:00", "2025-02-31 10:00:00"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.ts for r in with_text_timestamps(df, {"ts": "t"}).collect()]
     april3 = dt.datetime(2025, 4, 3)
     assert got == [april3, april3, april3, april3, None, None, dt.datetime(2025, 4, 3, 10, 11, 12),
-                   None, None, None]
+                   None, None, None, None]
 
 
 def test_account_age(spark):

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from vendra.functions.text import WHITE_SPACE, is_text, quick_strip, strip
 from vendra.operators.invoices import valid_invoice_keys
 from vendra.operators.reconcile import invoice_payment_join
+from vendra.plans.pipeline import CommissionPlan
 
 REGISTER = ("invoice_no string, partner string, invoiced_at string, due_at string, status string, "
             "cfdi_status string, sat_status string, total string")
 
 
-def joined(spark):
+def joined(spark, most_match=False):
     valid = ("Registrado", "Firmado", "Validado")
     lines = [
         ("FA/1", "Ñandú sa", "2025-01-02", None, *valid, "1.5"),
@@ -28,12 +30,13 @@ def joined(spark):
     ]
     paid = [(f"FA/{i}", dt.datetime(2025, 2, 1)) for i in range(1, 7)] + [("", dt.datetime(2025, 2, 1))]
     return invoice_payment_join(valid_invoice_keys(spark.createDataFrame(lines, REGISTER)),
-                                spark.createDataFrame(paid, "invoice_no string, paid_at timestamp_ntz"))
+                                spark.createDataFrame(paid, "invoice_no string, paid_at timestamp_ntz"), most_match)
 
 
-def test_joined_lines_are_trimmed_and_parsed(spark):
+@pytest.mark.parametrize("most_match", [False, True])
+def test_joined_lines_are_trimmed_and_parsed(spark, most_match):
     day = dt.datetime(2025, 1, 2)
-    got = [tuple(r) for r in joined(spark).orderBy("invoice_no")
+    got = [tuple(r) for r in joined(spark, most_match).orderBy("invoice_no")
            .select("invoice_no", "partner", "invoiced_at", "total").collect()]
     assert got == [("FA/1", "ÑANDÚ SA", day, 1.5), ("FA/2", "ACME NORTE", day, 2.0),
                    ("FA/3", None, None, 0.0)]
@@ -46,6 +49,13 @@ def test_partners_are_cleaned_only_on_joined_lines(spark):
     assert "upper(" not in below
 
 
+def test_whole_history_joins_numbers_instead_of_texts(spark, small_data):
+    plan = CommissionPlan(spark, small_data).joined._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join Inner")
+    assert "translate(" not in above  # part of reading a date
+    assert "translate(" in below
+
+
 def test_quick_forms_agree_with_strip(spark):
     texts = [None, "", "a", "ñ", "a b", "\n", "a\n", "a\r\n", "\x00a", "é a é", "Pagado", "Pagado.", "pagado",
              *[w + "Pagado" for w in WHITE_SPACE], *[f"a{w}b{w}" for w in WHITE_SPACE]]

@@ -44,7 +44,7 @@ def parse_text_timestamp(c: ColumnOrName) -> Column:
     """
     t = as_col(c)
     shape = F.translate(t, "0123456789", "9999999999")
-    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    day = F.substring(t, 1, 10).try_cast("date")  # faster than a parser with a pattern
     clock = [F.substring(t, i, 2).cast("int") for i in (12, 15, 18)]
     in_range = (clock[0] < 24) & (clock[1] < 60) & (clock[2] < 60)
     timed = F.when((shape == _CLOCK_SHAPE) & in_range, F.try_make_timestamp_ntz(

@@ -17,22 +17,27 @@ from vendra.functions.dates import floor_days_between
 from vendra.functions.numbers import money_sum, round_cents_half_even, to_money
 
 
-def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame) -> DataFrame:
+def invoice_payment_join(valid_keys: DataFrame, latest: DataFrame,
+                         most_match: bool = False) -> DataFrame:
     """Each valid invoice row with its invoice's latest payment time.
 
     Takes valid register lines whose dates and total are still text
     (:func:`vendra.operators.invoices.valid_invoice_keys`).  Partners are trimmed
     and the texts parsed after the join, so neither is done for lines without a
-    payment (or outside a period).  Further columns of ``latest`` are kept.  Repeated invoice rows each appear with their own total;
+    payment (or outside a period).  Where ``most_match``, as over the whole history,
+    dates and totals are parsed before the join, which then shuffles numbers instead
+    of longer texts.  Further columns of ``latest`` are kept.  Repeated invoice rows each appear with their own total;
     invoices without a paid line drop out.  Both sides are hash-partitioned
     on the invoice number, which is close to unique, so the join has no hot
     key.
     """
-    keys = valid_keys.select("invoice_no", "_partner_text", "_invoiced_text", "_total_text")
-    joined = keys.join(latest, "invoice_no").withColumn("partner", I.partner_key("_partner_text"))
-    return I.parse_values(joined.withColumn("_due_text", F.lit(None).cast("string")),
-                          due_date=False).select("invoice_no", "partner", "invoiced_at",
-                                                 "total", *(c for c in latest.columns if c != "invoice_no"))
+    keys = valid_keys.select("invoice_no", F.col("_partner_text").alias("partner"), "_invoiced_text", "_total_text")
+    if most_match:
+        joined = I.parse_values(keys, due_date=False).join(latest, "invoice_no")
+    else:
+        joined = I.parse_values(keys.join(latest, "invoice_no"), due_date=False)
+    return joined.withColumn("partner", I.partner_key("partner")).select(
+        "invoice_no", "partner", "invoiced_at", "total", *(c for c in latest.columns if c != "invoice_no"))
 
 
 def with_amounts(rows: DataFrame) -> DataFrame:

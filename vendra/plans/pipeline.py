@@ -140,7 +140,7 @@ class CommissionPlan:
 
     @cached_property
     def joined(self) -> DataFrame:
-        return R.invoice_payment_join(self.valid_keys, self.latest)
+        return R.invoice_payment_join(self.valid_keys, self.latest, most_match=True)
 
     # ── policy tables ───────────────────────────────────────────────────────
     @cached_property
