@@ -86,3 +86,17 @@ def test_merge_equals_sequential_rule(spark, rows):
     want = blockers(rows, set(kept))
     rank_name = {0: "main", 1: "fallback", 2: "wing"}
     assert got == {(rank_name[k[0]], k[1], k[2]): (b[1], b[2], n) for k, (b, n) in want.items()}
+
+
+def test_only_rows_that_may_be_dropped_are_looked_up(spark):
+    odd = [(0, "p", 1, ["A"]), (0, "p", 1, ["A"]), (0, None, None, []), (1, None, None, ["B"]), (1, None, None, []),
+           (1, "p", 1, ["A"]), (2, "p", 2, ["C"]), (2, "p", 2, ["C"]), (2, "p", 3, None)]
+    df = frame(spark, [(r, p, n, names or []) for r, p, n, names in odd])
+    positions = df.filter("row_no IS NULL OR row_no < 2").filter("src_rank < 2").select("ord")
+    kept = M.kept_rows(df, positions)
+    expected = df.join(positions, "ord", "left_semi")
+    assert kept.columns == expected.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, expected.collect()))
+    main_rows, others = kept._jdf.queryExecution().optimizedPlan().toString().split("\n+- ", 1)
+    assert main_rows.startswith("Union") and "Join" not in main_rows
+    assert "Join LeftSemi" in others

@@ -89,9 +89,19 @@ def kept_positions(rows: DataFrame) -> DataFrame:
     return kept
 
 
+def kept_rows(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The ``rows`` at the kept ``positions``, with all their columns.
+
+    Main rows are always kept, so only the others are looked up and shuffled.
+    """
+    others = rows.filter(F.col("src_rank") > 0).join(
+        positions.filter(F.col("ord.src_rank") > 0), "ord", "left_semi")
+    return rows.filter(F.col("src_rank") == 0).select(others.columns).unionByName(others)
+
+
 def merge(rows: DataFrame) -> DataFrame:
     """Kept rows of the priority merge, with all their columns."""
-    return rows.join(kept_positions(rows), "ord", "left_semi")
+    return kept_rows(rows, kept_positions(rows))
 
 
 def rejects(rows: DataFrame, kept: DataFrame) -> DataFrame:

@@ -102,7 +102,7 @@ class CommissionPlan:
 
     @cached_property
     def merged(self) -> DataFrame:
-        return self.cleaned_stable.join(self.kept_positions, "ord", "left_semi")
+        return M.kept_rows(self.cleaned_stable, self.kept_positions)
 
     @cached_property
     def alias_index(self) -> DataFrame:
